@@ -1,0 +1,22 @@
+"""Join hints that are only applied behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (sites, status lookup) up to this many rows are broadcast.
+LOOKUP_ROW_LIMIT = 200_000
+
+
+def guarded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    small dimension tables it is meant for. A larger side is returned as is
+    and the join falls back to a shuffle join, which adaptive execution may
+    still turn into a broadcast once it has measured the real size.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
