@@ -47,7 +47,7 @@ def coerce_billing_measures(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def extract_hour_report(spark: SparkSession, base: str) -> DataFrame:
+def extract_hour_labels(spark: SparkSession, base: str) -> DataFrame:
     """Naive hour of every distinct billing row's period label."""
     rows = distinct_rows(LandingArea(spark, base).billing_feed().select("fetch_id", "row_no", "periodo"))
     return rows.withColumn("hr", extract_hour("periodo"))
@@ -251,3 +251,190 @@ def approx_hourly_total_quantiles(spark: SparkSession, base: str, accuracy: int
     return h.groupBy("site_id").agg(F.count("*").alias("n"), q.alias("q")).select(
         "site_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns over the landed
+# tables registered as views under their own names. Tests compare the Spark
+# reports with these.
+
+NUMBER_PATTERN_SQL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number_sql(column: str, default: str = "0.0") -> str:
+    """SQL for a feed text read as a number, ``default`` when it is not one."""
+    return (
+        f"coalesce(CASE WHEN regexp_matches({column}, '{NUMBER_PATTERN_SQL}') "
+        f"THEN try_cast(trim({column}) AS DOUBLE) END, {default})"
+    )
+
+
+HOUR_SQL = "try_cast(regexp_extract(periodo, '([0-9]{2})', 1) AS INTEGER)"
+
+HOURLY_TABLE_SQL = f"""WITH
+b AS (SELECT DISTINCT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, landed_at, periodo,
+             faturados, expedidos, incluidos, aprovados FROM billing_feed),
+h AS (
+  SELECT b.*, {HOUR_SQL} AS hr,
+         hour(timezone(coalesce(s.time_zone, 'America/Sao_Paulo'), b.snapshot_ts)) AS snapshot_hour
+  FROM b LEFT JOIN sites s ON s.site_id = b.site_id),
+kept AS (
+  SELECT *, {number_sql('faturados')} AS invoiced, {number_sql('expedidos')} AS shipped,
+         {number_sql('incluidos')} AS entered, {number_sql('aprovados')} AS approved
+  FROM h WHERE hr IS NOT NULL AND hr <= snapshot_hour),
+snap AS (
+  SELECT site_id, business_date, feed, hr, snapshot_ts, sum(invoiced) AS invoiced, sum(shipped) AS shipped,
+         sum(entered) AS entered, sum(approved) AS approved
+  FROM kept GROUP BY site_id, business_date, feed, hr, snapshot_ts),
+latest AS (
+  SELECT site_id, business_date, feed, hr, arg_max(invoiced, snapshot_ts) AS invoiced,
+         arg_max(shipped, snapshot_ts) AS shipped, arg_max(entered, snapshot_ts) AS entered,
+         arg_max(approved, snapshot_ts) AS approved, max(snapshot_ts) AS snapshot_ts
+  FROM snap GROUP BY site_id, business_date, feed, hr),
+hourly AS (
+  SELECT site_id, business_date, CAST(hr AS INTEGER) AS hr,
+         max(invoiced) FILTER (WHERE feed = 'TODOS') AS total,
+         coalesce(max(invoiced) FILTER (WHERE feed = 'TRF'), 0.0) AS trf,
+         coalesce(max(invoiced) FILTER (WHERE feed = 'DIST'), 0.0) AS dist,
+         max(shipped) FILTER (WHERE feed = 'TODOS') AS shipped,
+         max(entered) FILTER (WHERE feed = 'TODOS') AS entered,
+         max(approved) FILTER (WHERE feed = 'TODOS') AS approved
+  FROM latest GROUP BY site_id, business_date, hr
+  HAVING count(*) FILTER (WHERE feed = 'TODOS') > 0),
+net AS (SELECT *, total - trf - dist AS net FROM hourly),
+run AS (
+  SELECT *,
+    sum(total) OVER w AS cum_total, sum(trf) OVER w AS cum_trf, sum(dist) OVER w AS cum_dist,
+    sum(net) OVER w AS cum_net
+  FROM net WINDOW w AS (PARTITION BY site_id, business_date ORDER BY hr ROWS UNBOUNDED PRECEDING))
+"""
+
+COERCE_BILLING_MEASURES_SQL = f"""
+SELECT fetch_id, row_no, feed, periodo, {number_sql('faturados')} AS invoiced,
+       {number_sql('expedidos')} AS shipped, {number_sql('incluidos')} AS entered,
+       {number_sql('aprovados')} AS approved
+FROM (SELECT DISTINCT fetch_id, row_no, feed, periodo, faturados, expedidos, incluidos, aprovados FROM billing_feed)
+"""
+
+EXTRACT_HOUR_SQL = f"""
+SELECT fetch_id, row_no, periodo, {HOUR_SQL} AS hr
+FROM (SELECT DISTINCT fetch_id, row_no, periodo FROM billing_feed)
+"""
+
+VALID_HOURS_SQL = f"""
+SELECT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, {HOUR_SQL} AS hr
+FROM (SELECT DISTINCT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, periodo FROM billing_feed)
+WHERE {HOUR_SQL} IS NOT NULL
+"""
+
+CUTOFF_HOURS_SQL = HOURLY_TABLE_SQL + """
+SELECT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, hr FROM kept
+"""
+
+LATEST_BILLING_HOURS_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, feed, CAST(hr AS INTEGER) AS hr, invoiced, snapshot_ts FROM latest
+"""
+
+ALIGN_CHANNELS_SQL = HOURLY_TABLE_SQL + "SELECT site_id, business_date, hr, total, trf, dist FROM hourly"
+CHANNEL_TOGGLE_SQL = ALIGN_CHANNELS_SQL
+NET_SALES_SQL = HOURLY_TABLE_SQL + "SELECT site_id, business_date, hr, total, trf, dist, net FROM net"
+NET_SIGN_SQL = HOURLY_TABLE_SQL + "SELECT site_id, business_date, hr, net, net < 0 AS is_negative FROM net"
+RUNNING_TOTALS_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, hr, net, cum_total, cum_trf, cum_dist, cum_net FROM run
+"""
+INTRADAY_HOURLY_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, hr, total, trf, dist, net, cum_total, cum_trf, cum_dist, cum_net FROM run
+"""
+
+BILLING_REPORT_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, hr, lpad(CAST(hr AS VARCHAR), 2, '0') || ':00' AS hora,
+  replace(format('{:,.0f}', total), ',', '.') AS total, replace(format('{:,.0f}', trf), ',', '.') AS trf,
+  replace(format('{:,.0f}', dist), ',', '.') AS dist, replace(format('{:,.0f}', net), ',', '.') AS net,
+  replace(format('{:,.0f}', cum_total), ',', '.') AS cum_total,
+  replace(format('{:,.0f}', cum_trf), ',', '.') AS cum_trf,
+  replace(format('{:,.0f}', cum_dist), ',', '.') AS cum_dist,
+  replace(format('{:,.0f}', cum_net), ',', '.') AS cum_net
+FROM run
+"""
+
+CHANNEL_SERIES_SQL = HOURLY_TABLE_SQL + """,
+long AS (
+  SELECT site_id, business_date, hr, 'total' AS series, total AS value FROM net
+  UNION ALL SELECT site_id, business_date, hr, 'trf', trf FROM net
+  UNION ALL SELECT site_id, business_date, hr, 'dist', dist FROM net
+  UNION ALL SELECT site_id, business_date, hr, 'net', net FROM net)
+SELECT *, sum(value) OVER (PARTITION BY site_id, business_date, series ORDER BY hr ROWS UNBOUNDED PRECEDING)
+  AS cum_value
+FROM long
+"""
+
+BILLING_TOTALS_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, sum(total) AS total, sum(trf) AS trf, sum(dist) AS dist, sum(net) AS net
+FROM net GROUP BY site_id, business_date
+"""
+
+BILLING_COVERAGE_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, max(hr) AS last_hour, CAST(count(*) AS INTEGER) AS n_hours,
+       lpad(CAST(max(hr) AS VARCHAR), 2, '0') || ':00' AS label
+FROM hourly GROUP BY site_id, business_date
+"""
+
+SORT_BY_HOUR_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, hr, total,
+       CAST(row_number() OVER (PARTITION BY site_id, business_date ORDER BY hr) AS INTEGER) AS position
+FROM hourly
+"""
+
+BILLING_SAME_HOUR_COMPARISON_SQL = HOURLY_TABLE_SQL + """,
+d AS (
+  SELECT site_id, business_date, coalesce(sum(net) FILTER (WHERE hr <= 14), 0.0) AS cum_net
+  FROM net GROUP BY site_id, business_date)
+SELECT d.site_id, d.business_date, d.cum_net, p.cum_net AS prev_day_cum_net, w.cum_net AS prev_week_cum_net,
+       d.cum_net - p.cum_net AS change_vs_prev_day
+FROM d
+LEFT JOIN d p ON p.site_id = d.site_id AND p.business_date = d.business_date - INTERVAL 1 DAY
+LEFT JOIN d w ON w.site_id = d.site_id AND w.business_date = d.business_date - INTERVAL 7 DAY
+"""
+
+BILLING_AS_OF_INSTANT_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, sum(total) AS total, sum(trf) AS trf, sum(dist) AS dist, sum(net) AS net,
+       max(hr) AS last_hour
+FROM net GROUP BY site_id, business_date
+"""
+
+CROSS_SITE_HOURLY_NET_SQL = HOURLY_TABLE_SQL + """
+SELECT business_date, hr, sum(total) AS total, sum(trf) AS trf, sum(dist) AS dist, sum(net) AS net,
+       CAST(count(*) AS BIGINT) AS n_sites
+FROM net GROUP BY business_date, hr
+"""
+
+SITE_BILLING_RANKING_SQL = HOURLY_TABLE_SQL + """,
+d AS (SELECT site_id, business_date, sum(net) AS net, sum(total) AS total FROM net GROUP BY site_id, business_date)
+SELECT business_date, site_id,
+       CAST(row_number() OVER (PARTITION BY business_date ORDER BY net DESC, site_id) AS INTEGER) AS position,
+       net, total
+FROM d QUALIFY position <= 10
+"""
+
+NEGATIVE_NET_SUMMARY_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, CAST(count(*) AS BIGINT) AS n_hours, CAST(count(*) FILTER (WHERE net < 0) AS BIGINT) AS n_negative,
+       coalesce(sum(net) FILTER (WHERE net < 0), 0.0) AS negative_sum, min(net) FILTER (WHERE net < 0) AS worst_net
+FROM net GROUP BY site_id
+"""
+
+BILLING_CHANNEL_SHARE_SQL = HOURLY_TABLE_SQL + """,
+d AS (SELECT site_id, business_date, sum(total) AS total, sum(trf) AS trf, sum(dist) AS dist, sum(net) AS net
+      FROM net GROUP BY site_id, business_date)
+SELECT site_id, business_date, total,
+       CASE WHEN total <> 0 THEN trf / total END AS trf_share,
+       CASE WHEN total <> 0 THEN dist / total END AS dist_share,
+       CASE WHEN total <> 0 THEN net / total END AS net_share
+FROM d
+"""
+
+BILLING_RESTATEMENTS_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, feed, CAST(hr AS INTEGER) AS hr, CAST(count(*) AS BIGINT) AS n_snapshots,
+       CAST(count(DISTINCT invoiced) AS BIGINT) AS n_values, arg_min(invoiced, snapshot_ts) AS first_value,
+       arg_max(invoiced, snapshot_ts) AS last_value,
+       arg_max(invoiced, snapshot_ts) - arg_min(invoiced, snapshot_ts) AS change
+FROM snap GROUP BY site_id, business_date, feed, hr
+"""
