@@ -57,3 +57,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     except Exception:
         return False
     return True
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: tuple[str, ...] = ("fetch_id",)) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
+
+    Landing whole pages keyed by request id makes a rerun after a stop add no
+    row twice: pages already landed are skipped by an anti join.
+    """
+    if table_exists(spark, path):
+        landed = spark.read.parquet(path).select(*keys).distinct()
+        df = df.join(landed, list(keys), "left_anti")
+    df.write.mode("append").format("parquet").save(path)
