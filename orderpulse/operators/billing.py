@@ -97,8 +97,8 @@ def latest_hours(sums: DataFrame, values: Sequence[str] = ("invoiced",)) -> Data
     )
 
 
-def align_channels(latest: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """total, trf and dist per site, date and hour of the TODOS feed.
+def align_channels(latest: DataFrame, extra: Sequence[str] = (), keys: Sequence[str] = HOUR_KEYS) -> DataFrame:
+    """total, trf and dist per ``keys`` (site, date and hour) of the TODOS feed.
 
     ``extra`` names further measures taken from the TODOS row (such as shipped
     quantities). Hours without TODOS are dropped; missing channels are 0.
@@ -108,7 +108,7 @@ def align_channels(latest: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     def pick(name: str, value: str = "invoiced"):
         return F.max(F.when(feed == name, F.col(value)))
 
-    aligned = latest.groupBy(*HOUR_KEYS).agg(
+    aligned = latest.groupBy(*keys).agg(
         pick(TOTAL_FEED).alias("total"),
         pick(TRANSFER_FEED).alias("trf"),
         pick(DISTRIBUTION_FEED).alias("dist"),

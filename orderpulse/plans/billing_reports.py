@@ -438,3 +438,9 @@ SELECT site_id, business_date, feed, CAST(hr AS INTEGER) AS hr, CAST(count(*) AS
        arg_max(invoiced, snapshot_ts) - arg_min(invoiced, snapshot_ts) AS change
 FROM snap GROUP BY site_id, business_date, feed, hr
 """
+
+BILLING_CSV_EXPORT_SQL = HOURLY_TABLE_SQL + """
+SELECT site_id, business_date, hr, total, trf, dist, net, cum_total, cum_trf, cum_dist, cum_net,
+       shipped, entered, approved
+FROM run
+"""

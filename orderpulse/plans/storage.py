@@ -69,3 +69,23 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: tuple[str, .
         landed = spark.read.parquet(path).select(*keys).distinct()
         df = df.join(landed, list(keys), "left_anti")
     df.write.mode("append").format("parquet").save(path)
+
+
+def upsert_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, keys: tuple[str, ...], partition_by: tuple[str, ...]
+) -> None:
+    """Replace rows of ``path`` that share ``keys`` with ``rows``; keep the others.
+
+    Only partitions touched by ``rows`` are rewritten. The merged rows are
+    checkpointed to the shared folder first, because the partitions being
+    replaced are also being read.
+    """
+    merged = rows
+    if table_exists(spark, path):
+        touched = rows.select(*partition_by).distinct()
+        stored = spark.read.parquet(path).join(touched, list(partition_by), "left_semi")
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(rows.select(*kept.columns))
+    ensure_checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    write_table(merged, path, partition_by=partition_by)
