@@ -24,7 +24,7 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
     """Success, delivered rows and failure reason of every logged request.
 
     A successful answer without rows is a failure ('empty'); a stored answer
-    that is not a JSON array of objects is 'malformed'.
+    body that is not a JSON array of objects is 'malformed'.
     """
     landed = (
         order_feed.select("fetch_id", "row_no")
@@ -33,7 +33,7 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
         .agg(F.count_distinct("row_no").alias("n_landed"))
     )
     answers = parse_answers(feed_pages.select("fetch_id", "body"), ORDER_KEYS).select(
-        "fetch_id", F.lit(True).alias("has_page"), "valid", F.col("n_elements").alias("n_page")
+        "fetch_id", F.col("body").isNotNull().alias("has_page"), "valid", F.col("n_elements").alias("n_page")
     )
     a = fetch_log.select("fetch_id", "site_id", "feed", "snapshot_ts", "http_status")
     a = a.join(landed, "fetch_id", "left").join(answers, "fetch_id", "left")
