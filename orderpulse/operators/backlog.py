@@ -25,7 +25,6 @@ from orderpulse.config import (
     TOP_K,
 )
 from orderpulse.functions import deadline_rank, to_number
-from orderpulse.plans.hints import guarded_broadcast
 
 SITE_KEYS = ("site_id",)
 CUBE_DIMENSIONS = ("deadline", "item_type", "status")
@@ -82,9 +81,11 @@ def exclude_channels(df: DataFrame, channels: Sequence[str] = INTERNAL_CHANNELS,
 def classify_status(df: DataFrame, stages: DataFrame) -> DataFrame:
     """Add ``stage``: the stage of the exactly matching status, else 'OUTROS'.
 
-    The status lookup is a dimension table; it is broadcast after a size check.
+    The status lookup is a small dimension table: Spark broadcasts it when its
+    size estimate is under the broadcast threshold (and adaptive execution
+    re-checks measured sizes), else it falls back to a sort-merge join.
     """
-    lookup = guarded_broadcast(stages.select("status", "stage"))
+    lookup = stages.select("status", "stage")
     return df.join(lookup, "status", "left").withColumn("stage", F.coalesce(F.col("stage"), F.lit(OTHER_STAGE)))
 
 
@@ -101,7 +102,7 @@ def open_orders(rows: DataFrame, stages: DataFrame, channels: Sequence[str] = IN
     are not merged.
     """
     kept = exclude_channels(rows, channels)
-    opened = kept.join(guarded_broadcast(open_statuses(stages)), "status", "left_semi")
+    opened = kept.join(open_statuses(stages), "status", "left_semi")
     return coerce_order_measures(opened)
 
 

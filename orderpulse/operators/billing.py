@@ -33,7 +33,6 @@ from orderpulse.config import (
     TRANSFER_FEED,
 )
 from orderpulse.functions import extract_hour, local_hour, to_number, zone_or_default
-from orderpulse.plans.hints import guarded_broadcast
 
 DAY_KEYS = ("site_id", "business_date")
 HOUR_KEYS = (*DAY_KEYS, "hr")
@@ -48,8 +47,12 @@ def site_zones(sites: DataFrame) -> DataFrame:
 
 
 def with_site_zone(df: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add each row's site zone; unknown sites get the business default."""
-    zones = guarded_broadcast(site_zones(sites))
+    """Add each row's site zone; unknown sites get the business default.
+
+    The sites table grows slowly with the business; Spark broadcasts it while
+    its size estimate is under the broadcast threshold.
+    """
+    zones = site_zones(sites)
     return df.join(zones, "site_id", "left").withColumn("zone", zone_or_default("zone"))
 
 

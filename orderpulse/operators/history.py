@@ -17,7 +17,6 @@ from orderpulse.config import INTERNAL_CHANNELS, STAGES
 from orderpulse.functions import local_date
 from orderpulse.operators.backlog import exclude_channels, open_statuses
 from orderpulse.operators.billing import with_site_zone
-from orderpulse.plans.hints import guarded_broadcast
 
 SNAPSHOT_KEYS = ("site_id", "snapshot_ts")
 
@@ -36,7 +35,7 @@ def stage_grid(snapshots: DataFrame, stages: Sequence[str] = STAGES) -> DataFram
 def open_delivery_rows(rows: DataFrame, stage_table: DataFrame, channels=INTERNAL_CHANNELS) -> DataFrame:
     """Raw rows that are open, keeping the exact non-null delivery text."""
     kept = exclude_channels(rows, channels, column="canal")
-    kept = kept.join(guarded_broadcast(open_statuses(stage_table)), "status", "left_semi")
+    kept = kept.join(open_statuses(stage_table), "status", "left_semi")
     return kept.where(F.col("entrega").isNotNull())
 
 

@@ -14,7 +14,6 @@ from orderpulse.config import DEADLINE_ORDER
 from orderpulse.functions import extract_hour, is_number, local_hour
 from orderpulse.operators.billing import with_site_zone
 from orderpulse.operators.snapshots import distinct_rows
-from orderpulse.plans.hints import guarded_broadcast
 from orderpulse.sources.landing import ORDER_KEYS, parse_answers
 
 ORDER_QUALITY_FIELDS = ("entrega", "qt_pecas", "status", "tipo_limite")
@@ -52,7 +51,7 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
 def order_quality(order_feed: DataFrame, stages: DataFrame) -> DataFrame:
     """Rows, missing and unusable values per site and order field."""
     rows = distinct_rows(order_feed.select("fetch_id", "row_no", "site_id", *ORDER_QUALITY_FIELDS))
-    known = guarded_broadcast(stages.select("status").distinct().withColumn("_known", F.lit(True)))
+    known = stages.select("status").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, "status", "left")
     bad = {
         "entrega": ~is_number("entrega"),
@@ -146,7 +145,7 @@ def unknown_statuses(order_feed: DataFrame, stages: DataFrame) -> DataFrame:
     """Non-null status texts that match no known status exactly."""
     rows = distinct_rows(order_feed.select("fetch_id", "row_no", "site_id", "snapshot_ts", "status"))
     rows = rows.where(F.col("status").isNotNull())
-    unknown = rows.join(guarded_broadcast(stages.select("status").distinct()), "status", "left_anti")
+    unknown = rows.join(stages.select("status").distinct(), "status", "left_anti")
     return unknown.groupBy("status").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("site_id").alias("n_sites"),

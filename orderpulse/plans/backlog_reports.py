@@ -77,7 +77,7 @@ def current_backlog(spark: SparkSession, base: str, out: str | None = None) -> D
     area = LandingArea(spark, base)
     rows = S.current_backlog(area.order_feed(), area.fetch_log())
     out = out or new_run_dir(spark, "current_backlog")
-    write_table(rows, out, partition_by=("site_id",))
+    write_table(rows, out, partition_by=("site_id",), spread_by="fetch_id")
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
@@ -86,7 +86,7 @@ def open_orders(spark: SparkSession, base: str, out: str | None = None) -> DataF
     _, rows = current_open_orders(LandingArea(spark, base))
     rows = rows.select(*B.OPEN_ORDER_COLUMNS)
     out = out or new_run_dir(spark, "open_orders")
-    write_table(rows, out, partition_by=("site_id",))
+    write_table(rows, out, partition_by=("site_id",), spread_by="fetch_id")
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 

@@ -10,6 +10,8 @@ report would otherwise recompute.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import backlog as B
@@ -23,10 +25,24 @@ from orderpulse.sources.tables import LandingArea
 
 BY_SITE = ("site_id",)
 BY_DATE = ("business_date",)
+# Independent report tables are written by concurrent Spark jobs.
+WRITERS = 4
+
 
+def write_all(tables: dict[str, tuple[DataFrame, tuple[str, ...]]], out: str) -> None:
+    """Write independent tables concurrently; each is one Spark job."""
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        futures = [
+            pool.submit(write_table, df, f"{out}/{name}", partition_by) for name, (df, partition_by) in tables.items()
+        ]
+        for f in futures:
+            f.result()
 
-def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
-    write_table(df, path, partition_by=partition_by)
+
+def _publish(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...], spread_by: str | None = None
+) -> DataFrame:
+    write_table(df, path, partition_by=partition_by, spread_by=spread_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -56,14 +72,14 @@ def publish_backlog(spark: SparkSession, order_feed: DataFrame, fetch_log: DataF
     backlog = S.snapshot_rows(order_feed, current, S.RAW_ORDER_COLUMNS).select(
         "site_id", "snapshot_ts", "fetch_id", "row_no", *S.RAW_ORDER_COLUMNS
     )
-    backlog = _publish(spark, backlog, f"{out}/current_backlog", BY_SITE)
+    backlog = _publish(spark, backlog, f"{out}/current_backlog", BY_SITE, spread_by="fetch_id")
     open_rows = B.open_orders(B.conform_columns(backlog), stages).select(*B.OPEN_ORDER_COLUMNS)
-    open_rows = _publish(spark, open_rows, f"{out}/open_orders", BY_SITE)
+    open_rows = _publish(spark, open_rows, f"{out}/open_orders", BY_SITE, spread_by="fetch_id")
     cube = _publish(spark, B.backlog_cube(open_rows), f"{out}/backlog_cube", BY_SITE)
-    kpis = _publish(spark, B.kpis(cube, B.SITE_KEYS, current).select(*KPI_COLUMNS), f"{out}/kpis", BY_SITE)
-    for name, table in backlog_report_tables(cube).items():
-        write_table(table, f"{out}/{name}", partition_by=BY_SITE)
-    return kpis
+    kpis = B.kpis(cube, B.SITE_KEYS, current).select(*KPI_COLUMNS)
+    reports = {"kpis": kpis, **backlog_report_tables(cube)}
+    write_all({name: (df, BY_SITE) for name, df in reports.items()}, out)
+    return spark.read.schema(kpis.schema).parquet(f"{out}/kpis").select(*KPI_COLUMNS)
 
 
 def order_backlog_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -78,10 +94,15 @@ def publish_billing(spark: SparkSession, area: LandingArea, out: str) -> DataFra
     """Write hourly table, day totals, coverage and feed audit; return the hourly table."""
     hourly = BL.running_totals(BL.net_sales(BL.hourly_table(area.billing_feed(), area.sites())))
     hourly = _publish(spark, hourly.select(*REFRESH_COLUMNS), f"{out}/hourly", BY_DATE)
-    write_table(BL.day_totals(hourly), f"{out}/day_totals", partition_by=BY_DATE)
-    write_table(BL.coverage(hourly), f"{out}/coverage", partition_by=BY_DATE)
     audit = Q.feed_audit(area.fetch_log(), area.order_feed(), area.billing_feed(), area.feed_pages())
-    write_table(audit, f"{out}/feed_audit", partition_by=("feed",))
+    write_all(
+        {
+            "day_totals": (BL.day_totals(hourly), BY_DATE),
+            "coverage": (BL.coverage(hourly), BY_DATE),
+            "feed_audit": (audit, ("feed",)),
+        },
+        out,
+    )
     return hourly
 
 

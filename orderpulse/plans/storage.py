@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,14 +35,31 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), replace_partitions: bool = True) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: tuple[str, ...] = (),
+    replace_partitions: bool = True,
+    spread_by: str | None = None,
+    spread: int = 8,
+) -> None:
     """Write ``df`` as Parquet at ``path``.
 
     With partition columns and ``replace_partitions``, only the partitions
     present in ``df`` are replaced (dynamic partition overwrite), so one
     site's or one day's rows are swapped as a unit and a rerun writes the
     same files again.
+
+    Rows are first clustered by the partition columns so that each partition
+    gets few files. For large tables, ``spread_by`` names a column whose hash
+    splits each partition over up to ``spread`` writers, so one busy site is
+    never written by a single task.
     """
+    if partition_by:
+        cluster = [F.col(c) for c in partition_by]
+        if spread_by:
+            cluster.append(F.pmod(F.hash(spread_by), F.lit(spread)))
+        df = df.repartition(*cluster)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

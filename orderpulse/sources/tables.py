@@ -12,7 +12,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_TABLES = ("sites", "status_stages", "fetch_log", "order_feed", "billing_feed", "feed_pages")
+_ORDER_TEXT = ", ".join(
+    f"{c} string"
+    for c in ("entrega", "qt_pecas", "status", "tipo_limite", "tipo_item", "canal", "transportadora", "obs",
+              "id_pedido", "dt_limite", "cep_destino", "peso_kg")
+)
+
+# Explicit schemas of the landed tables: raw feed fields stay text, and a
+# field missing from some files reads as null instead of failing the scan.
+FEED_SCHEMAS = {
+    "sites": "site_id bigint, plant_code string, site_name string, company_id string, branch_id string, "
+    "time_zone string, opened_on date",
+    "status_stages": "status string, stage string",
+    "fetch_log": "fetch_id bigint, site_id bigint, feed string, snapshot_ts timestamp, requested_at timestamp, "
+    "start_row int, page_size int, http_status int, error_text string, elapsed_ms int",
+    "order_feed": "fetch_id bigint, row_no int, site_id bigint, snapshot_ts timestamp, landed_at timestamp, "
+    + _ORDER_TEXT,
+    "billing_feed": "fetch_id bigint, row_no int, site_id bigint, feed string, business_date date, "
+    "snapshot_ts timestamp, landed_at timestamp, periodo string, faturados string, expedidos string, "
+    "incluidos string, aprovados string",
+    "feed_pages": "fetch_id bigint, landed_at timestamp, body string",
+}
+FEED_TABLES = tuple(FEED_SCHEMAS)
 
 
 def table_path(base: str, name: str) -> str:
@@ -37,7 +58,10 @@ class LandingArea:
     base: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.base, name))
+        reader = self.spark.read
+        if name in FEED_SCHEMAS:
+            reader = reader.schema(FEED_SCHEMAS[name])
+        return reader.parquet(table_path(self.base, name))
 
     def sites(self) -> DataFrame:
         return self.table("sites")
@@ -57,5 +81,3 @@ class LandingArea:
     def feed_pages(self) -> DataFrame:
         return self.table("feed_pages")
 
-    def schema_of(self, name: str):
-        return self.table(name).schema

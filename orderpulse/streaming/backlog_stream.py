@@ -44,7 +44,7 @@ def start_backlog_stream(
             if batch.isEmpty():
                 return
             tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            write_table(tagged, landed, partition_by=("site_id", "batch_id"))
+            write_table(tagged, landed, partition_by=("site_id", "batch_id"), spread_by="fetch_id")
             touched = batch.select("site_id").distinct()
             schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
             rows = spark.read.schema(schema).parquet(landed).join(touched, "site_id", "left_semi").drop("batch_id")

@@ -39,7 +39,7 @@ def start_order_landing_stream(
         parsed = parsed_order_pages(pages, fetch_log).persist()
         try:
             tag = F.lit(batch_id).alias("batch_id")
-            write_table(order_page_rows(parsed).select("*", tag), rows_path, partition_by=("batch_id",))
+            write_table(order_page_rows(parsed).select("*", tag), rows_path, partition_by=("batch_id",), spread_by="fetch_id")
             write_table(L.quarantine(parsed, ("fetch_id", "landed_at")).select("*", tag), quarantine_path,
                         partition_by=("batch_id",))
         finally:

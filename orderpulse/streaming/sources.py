@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.sources.tables import stream_path, table_path
+from orderpulse.sources.tables import FEED_SCHEMAS, stream_path, table_path
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -13,7 +13,7 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     The schema is fixed up front (file streams do not infer one), and each
     micro-batch takes at most ``files_per_batch`` new files.
     """
-    schema = spark.read.parquet(table_path(base, name)).schema
+    schema = FEED_SCHEMAS.get(name) or spark.read.parquet(table_path(base, name)).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
