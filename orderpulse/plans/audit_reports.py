@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.config import ORDER_FEED
 from orderpulse.functions import (
     format_display_time,
     format_iso_local,
@@ -19,7 +20,7 @@ from orderpulse.functions import (
 from orderpulse.operators import quality as Q
 from orderpulse.operators import snapshots as S
 from orderpulse.operators.billing import with_site_zone
-from orderpulse.plans.backlog_reports import backlog_kpis, number_sql
+from orderpulse.plans.backlog_reports import BACKLOG_KPIS_SQL, backlog_kpis, number_sql
 from orderpulse.sources.tables import LandingArea
 
 
@@ -79,7 +80,7 @@ def paged_feed_scan(spark: SparkSession, base: str) -> DataFrame:
     rows = S.distinct_rows(
         a.order_feed().select("fetch_id", "row_no", "site_id", "snapshot_ts", *S.RAW_ORDER_COLUMNS)
     )
-    starts = a.fetch_log().select("fetch_id", "start_row")
+    starts = a.fetch_log().where(F.col("feed") == ORDER_FEED).select("fetch_id", "start_row")
     listed = rows.join(starts, "fetch_id", "inner")
     position = (F.col("start_row").cast("bigint") + F.col("row_no") - 1).alias("position")
     return listed.select("site_id", "snapshot_ts", position, "fetch_id", *S.RAW_ORDER_COLUMNS)
@@ -252,3 +253,37 @@ FROM (SELECT DISTINCT fetch_id, row_no, faturados FROM billing_feed)
 WHERE {number_sql('faturados', 'NULL')} IS NOT NULL
 """
 
+
+FEED_AUDIT_SQL = """
+WITH landed AS (
+  SELECT fetch_id, count(DISTINCT row_no) AS n
+  FROM (SELECT fetch_id, row_no FROM order_feed UNION ALL SELECT fetch_id, row_no FROM billing_feed)
+  GROUP BY fetch_id),
+pages AS (
+  SELECT fetch_id, body,
+         CASE WHEN try(json_valid(body)) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+  FROM feed_pages),
+idx AS (SELECT fetch_id, body, unnest(range(n::BIGINT)) AS i FROM pages WHERE n IS NOT NULL),
+bad AS (SELECT DISTINCT fetch_id FROM idx WHERE json_type(json_extract(body, '$[' || i || ']')) <> 'OBJECT'),
+answers AS (
+  SELECT p.fetch_id, p.body IS NOT NULL AS has_page, p.n IS NOT NULL AND b.fetch_id IS NULL AS valid,
+         CASE WHEN p.n IS NOT NULL AND b.fetch_id IS NULL THEN p.n ELSE 0 END AS n_page
+  FROM pages p LEFT JOIN bad b ON b.fetch_id = p.fetch_id),
+a AS (
+  SELECT f.fetch_id, f.site_id, f.feed, f.snapshot_ts, f.http_status, a.has_page, a.valid,
+         CAST(coalesce(l.n, a.n_page, 0) AS BIGINT) AS n_rows
+  FROM fetch_log f LEFT JOIN landed l ON l.fetch_id = f.fetch_id LEFT JOIN answers a ON a.fetch_id = f.fetch_id)
+SELECT fetch_id, site_id, feed, snapshot_ts, coalesce(http_status = 200, false) AND n_rows > 0 AS ok, n_rows,
+  CASE WHEN coalesce(http_status = 200, false) AND n_rows > 0 THEN NULL
+       WHEN http_status IS NULL THEN 'timeout'
+       WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR)
+       WHEN has_page AND NOT valid THEN 'malformed'
+       ELSE 'empty' END AS error
+FROM a
+"""
+
+FORMAT_MEAN_REPORT_SQL = (
+    "SELECT site_id, pieces_per_order, replace(format('{:.1f}', pieces_per_order), '.', ',') AS text FROM ("
+    + BACKLOG_KPIS_SQL
+    + ")"
+)

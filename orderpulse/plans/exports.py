@@ -19,7 +19,7 @@ from orderpulse.config import DEFAULT_TIME_ZONE
 from orderpulse.operators import backlog as B
 from orderpulse.operators import billing as BL
 from orderpulse.operators import snapshots as S
-from orderpulse.plans.backlog_reports import current_open_orders
+from orderpulse.plans.backlog_reports import CURRENT_OPEN_ROWS_SQL, current_open_orders
 from orderpulse.plans.billing_reports import REFRESH_COLUMNS
 from orderpulse.plans.storage import new_run_dir
 from orderpulse.sources.tables import LandingArea
@@ -112,3 +112,11 @@ def billing_csv_export(
     table = BL.running_totals(BL.net_sales(hourly)).select(*BILLING_EXPORT_COLUMNS)
     folder = f"{out or new_run_dir(spark, 'exports')}/faturamento_{export_stamp(as_of)}"
     return export_rows(spark, table.orderBy(*BL.HOUR_KEYS), folder)
+
+
+# Reference SQL (DuckDB): the rows an unfiltered order export holds.
+ORDER_CSV_EXPORT_SQL = CURRENT_OPEN_ROWS_SQL + """
+SELECT site_id, snapshot_ts, fetch_id, row_no, delivery, pieces, status, deadline, item_type, channel,
+       carrier, note, order_ref, due_text, postal_code, weight_text
+FROM open_rows
+"""

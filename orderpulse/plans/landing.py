@@ -68,3 +68,34 @@ def billing_page_landing(spark: SparkSession, base: str, out: str | None = None)
     area = LandingArea(spark, base)
     parsed = parsed_billing_pages(area.feed_pages(), area.fetch_log(), area.sites())
     return land(spark, parsed, billing_page_rows(parsed), out or new_run_dir(spark, "billing_page_landing"))
+
+
+# Reference SQL (DuckDB) over the landed tables registered under their names.
+
+ANSWER_ELEMENTS_SQL = """
+pages AS (
+  SELECT p.fetch_id, p.landed_at, p.body,
+         CASE WHEN try(json_valid(p.body)) AND json_type(p.body) = 'ARRAY' THEN json_array_length(p.body) END AS n
+  FROM feed_pages p),
+idx AS (SELECT fetch_id, landed_at, body, unnest(range(n::BIGINT)) AS i FROM pages WHERE n IS NOT NULL),
+elems AS (SELECT fetch_id, landed_at, i, json_extract(body, '$[' || i || ']') AS e FROM idx),
+valid AS (
+  SELECT fetch_id FROM pages WHERE n IS NOT NULL
+  EXCEPT SELECT fetch_id FROM elems WHERE json_type(e) <> 'OBJECT')"""
+
+ORDER_PAGE_LANDING_SQL = f"""WITH {ANSWER_ELEMENTS_SQL}
+SELECT e.fetch_id, CAST(e.i + 1 AS INTEGER) AS row_no, f.site_id, f.snapshot_ts, e.landed_at,
+       {", ".join(f"json_extract_string(e.e, '$.{k}') AS {k.lower()}" for k in L.ORDER_KEYS)}
+FROM elems e JOIN valid v ON v.fetch_id = e.fetch_id JOIN fetch_log f ON f.fetch_id = e.fetch_id
+WHERE f.feed = 'PEDIDOS'
+"""
+
+BILLING_PAGE_LANDING_SQL = f"""WITH {ANSWER_ELEMENTS_SQL}
+SELECT e.fetch_id, CAST(e.i + 1 AS INTEGER) AS row_no, f.site_id, f.feed,
+       CAST(timezone(coalesce(s.time_zone, 'America/Sao_Paulo'), f.snapshot_ts) AS DATE) AS business_date,
+       f.snapshot_ts, e.landed_at,
+       {", ".join(f"json_extract_string(e.e, '$.{k}') AS {k.lower()}" for k in L.BILLING_KEYS)}
+FROM elems e JOIN valid v ON v.fetch_id = e.fetch_id JOIN fetch_log f ON f.fetch_id = e.fetch_id
+LEFT JOIN sites s ON s.site_id = f.site_id
+WHERE f.feed IN ('TODOS', 'TRF', 'DIST')
+"""

@@ -50,3 +50,14 @@ def stream_feed_audit(spark: SparkSession, base: str, out: str | None = None) ->
                                trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.parquet(f"{out}/feed_hours").select(*AUDIT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final result over the whole request log.
+STREAM_FEED_AUDIT_SQL = """
+SELECT feed, to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS window_start,
+       CAST(count(*) AS BIGINT) AS n_requests,
+       CAST(count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS BIGINT) AS n_failed,
+       CAST(count(*) FILTER (WHERE http_status IS NULL) AS BIGINT) AS n_timeouts,
+       max(elapsed_ms) AS max_elapsed_ms
+FROM fetch_log GROUP BY 1, 2
+"""
