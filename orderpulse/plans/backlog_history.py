@@ -51,24 +51,23 @@ def stage_mix_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _open_snapshot_rows(area: LandingArea, dedupe: bool) -> tuple[DataFrame, DataFrame]:
+def _open_snapshot_rows(area: LandingArea) -> tuple[DataFrame, DataFrame]:
+    """Open rows of every complete snapshot, copies included.
+
+    The reports built on them (first/last sightings, distinct sets) are not
+    changed by repeated rows, so they skip the de-duplication shuffle.
+    """
     order_feed = area.order_feed()
     complete = S.complete_snapshots(area.fetch_log(), order_feed)
     rows = order_feed.join(complete, list(SNAPSHOT_KEYS), "left_semi").select(
         "fetch_id", "row_no", *SNAPSHOT_KEYS, "entrega", "status", "canal"
     )
-    if dedupe:
-        rows = S.distinct_rows(rows)
     return complete, H.open_delivery_rows(rows, area.status_stages())
 
 
 def delivery_dwell(spark: SparkSession, base: str) -> DataFrame:
-    """When each delivery was first and last seen open, and in how many snapshots.
-
-    Minimum, maximum and distinct counts ignore repeated rows, so this report
-    skips the row de-duplication shuffle.
-    """
-    _, open_rows = _open_snapshot_rows(LandingArea(spark, base), dedupe=False)
+    """When each delivery was first and last seen open, and in how many snapshots."""
+    _, open_rows = _open_snapshot_rows(LandingArea(spark, base))
     return H.delivery_dwell(open_rows).select(
         "site_id", "delivery", "first_open", "last_open", "n_open_snapshots", "open_hours"
     )
@@ -85,7 +84,7 @@ def status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def backlog_flow(spark: SparkSession, base: str) -> DataFrame:
     """Open deliveries that entered, left or stayed between consecutive snapshots."""
-    complete, open_rows = _open_snapshot_rows(LandingArea(spark, base), dedupe=False)
+    complete, open_rows = _open_snapshot_rows(LandingArea(spark, base))
     return H.backlog_flow(open_rows, complete)
 
 
