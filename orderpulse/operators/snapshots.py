@@ -110,10 +110,26 @@ def snapshot_rows(order_feed: DataFrame, snapshots: DataFrame, columns: tuple[st
     return distinct_rows(chosen)
 
 
+def with_scan_bound(order_feed: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Keep order rows no older than the earliest of ``snapshots``.
+
+    Current snapshots are the newest rounds, a small tail of the landed
+    history. The earliest of them is found by one small job and applied as a
+    literal bound on ``snapshot_ts``, which the Parquet scan pushes down, so
+    row groups of older rounds are skipped by their statistics (landed files
+    are written in time order). The result is unchanged: the semi join that
+    follows keeps exactly the chosen snapshots.
+    """
+    lower = snapshots.agg(F.min(F.unix_micros("snapshot_ts"))).first()[0]
+    if lower is None:
+        return order_feed.where(F.lit(False))
+    return order_feed.where(F.col("snapshot_ts") >= F.timestamp_micros(F.lit(lower)))
+
+
 def current_backlog_rows(order_feed: DataFrame, fetch_log: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct raw rows of each site's current backlog."""
     current = current_snapshots(complete_snapshots(fetch_log, order_feed))
-    return snapshot_rows(order_feed, current, columns)
+    return snapshot_rows(with_scan_bound(order_feed, current), current, columns)
 
 
 def complete_snapshot_rows(order_feed: DataFrame, fetch_log: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:

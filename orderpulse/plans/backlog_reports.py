@@ -26,7 +26,7 @@ def current_open_orders(
     """(current snapshot per site, open rows of those snapshots)."""
     order_feed, fetch_log = area.order_feed(), area.fetch_log()
     current = S.current_snapshots(S.complete_snapshots(fetch_log, order_feed))
-    rows = B.conform_columns(S.snapshot_rows(order_feed, current, columns))
+    rows = B.conform_columns(S.snapshot_rows(S.with_scan_bound(order_feed, current), current, columns))
     return current, B.open_orders(rows, area.status_stages(), channels)
 
 

@@ -69,7 +69,7 @@ def backlog_report_tables(cube: DataFrame) -> dict[str, DataFrame]:
 def publish_backlog(spark: SparkSession, order_feed: DataFrame, fetch_log: DataFrame, stages: DataFrame, out: str) -> DataFrame:
     """Write current backlog, open orders, cube, KPIs and report tables; return KPIs."""
     current = _publish(spark, S.current_snapshots(S.complete_snapshots(fetch_log, order_feed)), f"{out}/snapshots", BY_SITE)
-    backlog = S.snapshot_rows(order_feed, current, S.RAW_ORDER_COLUMNS).select(
+    backlog = S.snapshot_rows(S.with_scan_bound(order_feed, current), current, S.RAW_ORDER_COLUMNS).select(
         "site_id", "snapshot_ts", "fetch_id", "row_no", *S.RAW_ORDER_COLUMNS
     )
     backlog = _publish(spark, backlog, f"{out}/current_backlog", BY_SITE, spread_by="fetch_id")

@@ -28,10 +28,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/shared")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(scratch + "/shared/rdd")
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(scratch + "/shared")
     yield session
     session.stop()
 
