@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.config import ORDER_FEED
@@ -287,3 +287,38 @@ FORMAT_MEAN_REPORT_SQL = (
     + BACKLOG_KPIS_SQL
     + ")"
 )
+
+
+def site_refresh_cadence(spark: SparkSession, base: str) -> DataFrame:
+    """Rounds per site and feed, the gaps between consecutive rounds, and failed rounds.
+
+    A round is one ``snapshot_ts`` of a site and feed; it failed when any of
+    its requests did not answer 200. Gaps are in minutes. The window runs over
+    one row per round of a site and feed.
+    """
+    log = LandingArea(spark, base).fetch_log()
+    rounds = log.groupBy("site_id", "feed", "snapshot_ts").agg(
+        F.count("*").alias("n_requests"), F.count(F.when(F.col("http_status") == 200, True)).alias("n_ok")
+    )
+    prev = F.lag("snapshot_ts").over(Window.partitionBy("site_id", "feed").orderBy("snapshot_ts"))
+    rounds = rounds.withColumn("gap", (F.unix_micros("snapshot_ts") - F.unix_micros(prev)) / F.lit(60_000_000.0))
+    return rounds.groupBy("site_id", "feed").agg(
+        F.count("*").alias("n_rounds"),
+        F.avg("gap").alias("mean_gap_minutes"),
+        F.max("gap").alias("max_gap_minutes"),
+        F.count(F.when(F.col("n_ok") < F.col("n_requests"), True)).alias("n_failed_rounds"),
+    )
+
+
+SITE_REFRESH_CADENCE_SQL = """
+WITH r AS (
+  SELECT site_id, feed, snapshot_ts, count(*) AS n_requests, count(*) FILTER (WHERE http_status = 200) AS n_ok
+  FROM fetch_log GROUP BY site_id, feed, snapshot_ts),
+g AS (
+  SELECT *, (epoch_us(snapshot_ts) - epoch_us(lag(snapshot_ts) OVER (PARTITION BY site_id, feed ORDER BY snapshot_ts)))
+            / 60000000.0 AS gap
+  FROM r)
+SELECT site_id, feed, CAST(count(*) AS BIGINT) AS n_rounds, avg(gap) AS mean_gap_minutes, max(gap) AS max_gap_minutes,
+       CAST(count(*) FILTER (WHERE n_ok < n_requests) AS BIGINT) AS n_failed_rounds
+FROM g GROUP BY site_id, feed
+"""

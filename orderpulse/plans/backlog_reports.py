@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.config import INTERNAL_CHANNELS, TOP_K
-from orderpulse.functions import deadline_rank
+from orderpulse.functions import deadline_rank, local_time
 from orderpulse.operators import backlog as B
 from orderpulse.operators import snapshots as S
+from orderpulse.operators.billing import with_site_zone
 from orderpulse.plans.storage import new_run_dir, write_table
 from orderpulse.sources.tables import LandingArea
 
@@ -395,3 +396,52 @@ SELECT deadline, rank,
 FROM (SELECT deadline, {DEADLINE_RANK_SQL} AS rank
       FROM (SELECT DISTINCT tipo_limite AS deadline FROM order_feed))
 """
+
+
+def carrier_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Open orders and pieces per site and carrier, with each carrier's share of orders.
+
+    A missing carrier is its own group, so the shares of a site add up to 1.
+    """
+    _, rows = current_open_orders(LandingArea(spark, base), columns=(*S.REPORT_COLUMNS, "transportadora"))
+    g = rows.groupBy("site_id", "carrier").agg(F.count("*").alias("orders"), F.sum("pieces").alias("pieces"))
+    total = F.sum("orders").over(Window.partitionBy("site_id"))
+    return g.select("site_id", "carrier", "orders", "pieces", (F.col("orders") / total).alias("share"))
+
+
+DUE_FORMAT = "dd/MM/yyyy HH:mm"
+
+
+def overdue_open_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Open rows of each current backlog whose due time lies before the snapshot.
+
+    The due text (``dd/MM/yyyy HH:mm``) is local wall-clock time at the site,
+    compared with the snapshot's local time; unreadable or missing due texts
+    are never overdue. ``hours_overdue`` is the difference in hours.
+    """
+    area = LandingArea(spark, base)
+    _, rows = current_open_orders(area, columns=(*S.REPORT_COLUMNS, "dt_limite"))
+    rows = with_site_zone(rows, area.sites())
+    due = F.try_to_timestamp(F.col("due_text"), F.lit(DUE_FORMAT))
+    now = local_time("snapshot_ts", "zone").cast("timestamp")
+    hours = (F.unix_micros(now) - F.unix_micros(due)) / F.lit(3_600_000_000.0)
+    return rows.where(due < now).select(
+        "site_id", "snapshot_ts", "fetch_id", "row_no", "delivery", "status", "due_text", hours.alias("hours_overdue")
+    )
+
+
+CARRIER_BACKLOG_SQL = CURRENT_OPEN_ROWS_SQL + """
+SELECT site_id, carrier, CAST(count(*) AS BIGINT) AS orders, CAST(sum(pieces) AS DOUBLE) AS pieces,
+       count(*) / sum(count(*)) OVER (PARTITION BY site_id) AS share
+FROM open_rows GROUP BY site_id, carrier
+"""
+
+OVERDUE_OPEN_DELIVERIES_SQL = CURRENT_OPEN_ROWS_SQL + """,
+t AS (
+  SELECT o.*, try_strptime(o.due_text, '%d/%m/%Y %H:%M') AS due,
+         timezone(coalesce(s.time_zone, 'America/Sao_Paulo'), o.snapshot_ts) AS now
+  FROM open_rows o LEFT JOIN sites s ON s.site_id = o.site_id)
+SELECT site_id, snapshot_ts, fetch_id, row_no, delivery, status, due_text,
+       (epoch_us(now) - epoch_us(due)) / 3600000000.0 AS hours_overdue
+FROM t WHERE due < now
+"""

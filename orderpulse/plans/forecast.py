@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators import billing as BL
-from orderpulse.plans.billing_reports import hourly
+from orderpulse.plans.billing_reports import HOURLY_TABLE_SQL, hourly
 
 FORECAST_COLUMNS = (
     "site_id",
@@ -80,3 +80,28 @@ def end_of_day_billing_forecast(
     days be used as held-out checks of the forecast.
     """
     return forecast_from_hourly(hourly(spark, base), as_of_hour, complete_hour).select(*FORECAST_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the forecast with every day known up to its last hour.
+END_OF_DAY_BILLING_FORECAST_SQL = HOURLY_TABLE_SQL + """,
+days AS (
+  SELECT site_id, business_date, max(hr) AS last_hour, sum(total) AS day_total, max(hr) >= 23 AS complete
+  FROM hourly GROUP BY site_id, business_date),
+grid AS (SELECT d.*, CAST(h.range AS INTEGER) AS hr FROM days d CROSS JOIN range(24) h),
+g AS (SELECT grid.*, coalesce(x.total, 0.0) AS total FROM grid
+      LEFT JOIN hourly x ON x.site_id = grid.site_id AND x.business_date = grid.business_date AND x.hr = grid.hr),
+c AS (SELECT *, sum(total) OVER (PARTITION BY site_id, business_date ORDER BY hr ROWS UNBOUNDED PRECEDING) AS cum
+      FROM g),
+t AS (
+  SELECT *, sum(CASE WHEN complete THEN cum END) OVER w AS train_cum,
+         sum(CASE WHEN complete THEN day_total END) OVER w AS train_total,
+         count(CASE WHEN complete THEN 1 END) OVER w AS n_train
+  FROM c WINDOW w AS (PARTITION BY site_id, hr ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT site_id, business_date, CAST(last_hour AS INTEGER) AS known_hour, cum AS billed_so_far,
+       CASE WHEN n_train > 0 AND train_cum > 0 THEN cum * train_total / train_cum ELSE cum * 24.0 / (last_hour + 1) END
+         AS predicted_total,
+       CAST(n_train AS BIGINT) AS n_training_days,
+       CASE WHEN n_train > 0 AND train_cum > 0 THEN 'profile' ELSE 'linear' END AS method,
+       CASE WHEN complete THEN day_total END AS actual_total
+FROM t WHERE hr = last_hour
+"""
