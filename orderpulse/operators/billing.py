@@ -91,12 +91,14 @@ def snapshot_hour_sums(rows: DataFrame, values: Sequence[str] = ("invoiced",)) -
 
 
 def latest_hours(sums: DataFrame, values: Sequence[str] = ("invoiced",)) -> DataFrame:
-    """Per site, date, feed and hour: the sums of the newest snapshot having it."""
-    latest = F.max_by(F.struct(*values), "snapshot_ts")
-    return (
-        sums.groupBy(*FEED_HOUR_KEYS)
-        .agg(latest.alias("v"), F.max("snapshot_ts").alias("snapshot_ts"))
-        .select(*FEED_HOUR_KEYS, *[F.col(f"v.{v}").alias(v) for v in values], "snapshot_ts")
+    """Per site, date, feed and hour: the sums of the newest snapshot having it.
+
+    Each (key, snapshot) is one row of ``sums``, so one ``max_by`` per measure
+    picks the same snapshot for all of them; with numeric buffers the
+    aggregate stays hash-based (a struct value would force a sort).
+    """
+    return sums.groupBy(*FEED_HOUR_KEYS).agg(
+        *[F.max_by(v, "snapshot_ts").alias(v) for v in values], F.max("snapshot_ts").alias("snapshot_ts")
     )
 
 

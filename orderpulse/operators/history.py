@@ -56,12 +56,17 @@ def status_transitions(rows: DataFrame) -> DataFrame:
     A (snapshot, delivery) pair listed more than once is not counted. Null is
     a status value of its own.
     """
-    pairs = (
+    # Rows per (delivery, snapshot, status), pre-aggregated before any shuffle
+    # (a hash aggregate: status is a key, not a buffer).
+    per_status = (
         rows.where(F.col("entrega").isNotNull())
-        .groupBy("site_id", "entrega", "snapshot_ts")
-        .agg(F.count("*").alias("n"), F.first("status").alias("status"))
-        .where(F.col("n") == 1)
+        .groupBy("site_id", "entrega", "snapshot_ts", "status")
+        .agg(F.count("*").alias("c"))
     )
+    # One shuffle by (site, delivery) serves both windows below and one sort.
+    per_status = per_status.repartition("site_id", "entrega")
+    in_snapshot = Window.partitionBy("site_id", "entrega", "snapshot_ts")
+    pairs = per_status.withColumn("n", F.sum("c").over(in_snapshot)).where(F.col("n") == 1)
     seq = Window.partitionBy("site_id", "entrega").orderBy("snapshot_ts")
     steps = pairs.withColumns(
         {"from_status": F.lag("status").over(seq), "_prev": F.lag("snapshot_ts").over(seq)}
