@@ -445,3 +445,40 @@ SELECT site_id, snapshot_ts, fetch_id, row_no, delivery, status, due_text,
        (epoch_us(now) - epoch_us(due)) / 3600000000.0 AS hours_overdue
 FROM t WHERE due < now
 """
+
+
+def order_feed_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct landed order row with its raw fields, read under the explicit schema."""
+    feed = LandingArea(spark, base).order_feed()
+    return S.distinct_rows(feed.select("fetch_id", "row_no", "site_id", "snapshot_ts", *S.RAW_ORDER_COLUMNS))
+
+
+def open_order_count(spark: SparkSession, base: str) -> DataFrame:
+    """Open rows of each site's current backlog (0 when none)."""
+    return backlog_kpis(spark, base).select("site_id", "snapshot_ts", "open_orders")
+
+
+def open_piece_total(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces of each site's open rows (0 when none)."""
+    return backlog_kpis(spark, base).select("site_id", "snapshot_ts", "open_pieces")
+
+
+def pieces_per_order(spark: SparkSession, base: str) -> DataFrame:
+    """Open pieces divided by open rows per site, unrounded (0 when none)."""
+    return backlog_kpis(spark, base).select("site_id", "snapshot_ts", "pieces_per_order")
+
+
+def distinct_status_count(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct status texts among each site's open rows."""
+    return backlog_kpis(spark, base).select("site_id", "snapshot_ts", "distinct_statuses")
+
+
+ORDER_FEED_SCAN_SQL = """
+SELECT DISTINCT fetch_id, row_no, site_id, snapshot_ts, entrega, qt_pecas, status, tipo_limite, tipo_item, canal,
+       transportadora, obs, id_pedido, dt_limite, cep_destino, peso_kg
+FROM order_feed
+"""
+OPEN_ORDER_COUNT_SQL = f"SELECT site_id, snapshot_ts, open_orders FROM ({BACKLOG_KPIS_SQL})"
+OPEN_PIECE_TOTAL_SQL = f"SELECT site_id, snapshot_ts, open_pieces FROM ({BACKLOG_KPIS_SQL})"
+PIECES_PER_ORDER_SQL = f"SELECT site_id, snapshot_ts, pieces_per_order FROM ({BACKLOG_KPIS_SQL})"
+DISTINCT_STATUS_COUNT_SQL = f"SELECT site_id, snapshot_ts, distinct_statuses FROM ({BACKLOG_KPIS_SQL})"

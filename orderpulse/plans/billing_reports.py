@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderpulse.config import DISTRIBUTION_FEED, TOTAL_FEED, TRANSFER_FEED
 from orderpulse.functions import extract_hour, format_quantity, hour_label
 from orderpulse.operators import billing as BL
 from orderpulse.operators.snapshots import distinct_rows
@@ -444,3 +445,24 @@ SELECT site_id, business_date, hr, total, trf, dist, net, cum_total, cum_trf, cu
        shipped, entered, approved
 FROM run
 """
+
+
+def billing_feed_scan(spark: SparkSession, base: str, channel: str | None = None) -> DataFrame:
+    """Distinct landed billing rows of one feed: 'TRF', 'DIST', or the all-channel feed.
+
+    Any other ``channel`` (None included) means all channels, the TODOS feed.
+    The feed filter is pushed into the scan.
+    """
+    feed = channel if channel in (TRANSFER_FEED, DISTRIBUTION_FEED) else TOTAL_FEED
+    rows = LandingArea(spark, base).billing_feed().where(F.col("feed") == F.lit(feed))
+    return distinct_rows(rows.select(
+        "fetch_id", "row_no", "site_id", "feed", "business_date", "snapshot_ts",
+        "periodo", "faturados", "expedidos", "incluidos", "aprovados",
+    ))
+
+
+BILLING_FEED_SCAN_SQL = """
+SELECT DISTINCT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, periodo, faturados, expedidos,
+       incluidos, aprovados
+FROM billing_feed WHERE feed = 'TODOS'
+"""

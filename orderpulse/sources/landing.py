@@ -78,3 +78,27 @@ def quarantine(parsed: DataFrame, carry: Sequence[str] = ("fetch_id",)) -> DataF
 
 ORDER_KEYS = ORDER_ANSWER_KEYS
 BILLING_KEYS = BILLING_ANSWER_KEYS
+
+
+def read_answer_files(spark, path: str, keys: Sequence[str] = ORDER_ANSWER_KEYS) -> DataFrame:
+    """Read answers saved as JSON files (one array of objects per file) under ``path``.
+
+    Files are parsed whole (``multiLine``) under an explicit all-text schema;
+    keys are lower-cased and each row carries its source file. A file that
+    is not valid JSON yields a ``_corrupt_record`` row instead of failing.
+    """
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys] + [T.StructField("_corrupt_record", T.StringType())]
+    )
+    raw = (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    return raw.select(
+        F.input_file_name().alias("source_file"),
+        *[F.col(k).alias(k.lower()) for k in keys],
+        "_corrupt_record",
+    )

@@ -61,3 +61,22 @@ def test_feed_audit_reasons(spark):
     assert audit[3] == (False, 0, "malformed")
     assert audit[6] == (False, 0, "empty")
     assert audit[7] == (False, 0, "malformed")
+
+
+def test_answer_files_on_disk(spark):
+    import os
+    import tempfile
+
+    from orderpulse.sources.landing import read_answer_files
+
+    folder = tempfile.mkdtemp(prefix="run-answers-", dir="/tmp")
+    # Made-up saved answers: a valid page, an empty page and a truncated one.
+    files = {"a.json": '[{"ENTREGA":"1","QT_PECAS":3},\n {"ENTREGA":"2","CANAL":"TRF"}]', "b.json": "[]",
+             "c.json": '[{"ENTREGA":"9"'}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = read_answer_files(spark, folder).collect()
+    good = sorted((r.entrega, r.qt_pecas, r.canal) for r in rows if r._corrupt_record is None)
+    assert good == [("1", "3", None), ("2", None, "TRF")]
+    assert [r.source_file.endswith("c.json") for r in rows if r._corrupt_record is not None] == [True]
