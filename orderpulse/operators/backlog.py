@@ -56,11 +56,15 @@ def conform_columns(df: DataFrame, names=ORDER_FIELD_NAMES) -> DataFrame:
 
 
 def coerce_order_measures(df: DataFrame) -> DataFrame:
-    """Delivery and pieces as numbers: 1 for an unusable delivery, 0 for pieces."""
+    """Delivery and pieces as numbers: 1 for an unusable delivery, 0 for pieces.
+
+    A feed that lacks one of the fields gets its default in every row.
+    """
+    present = set(df.columns)
     return df.withColumns(
         {
-            "delivery": to_number("delivery", DEFAULT_DELIVERY),
-            "pieces": to_number("pieces", DEFAULT_PIECES),
+            name: to_number(name, default) if name in present else F.lit(default)
+            for name, default in (("delivery", DEFAULT_DELIVERY), ("pieces", DEFAULT_PIECES))
         }
     )
 
