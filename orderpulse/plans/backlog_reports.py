@@ -15,6 +15,7 @@ from orderpulse.functions import deadline_rank, local_time
 from orderpulse.operators import backlog as B
 from orderpulse.operators import snapshots as S
 from orderpulse.operators.billing import with_site_zone
+from orderpulse.operators.ranking import global_position
 from orderpulse.plans.storage import new_run_dir, write_table
 from orderpulse.sources.tables import LandingArea
 
@@ -192,12 +193,13 @@ def drilldown(
 def deadline_order(spark: SparkSession, base: str) -> DataFrame:
     """Every deadline label of the order feed with its rank and display position.
 
-    Only the distinct labels (a handful) reach the final single ordering.
+    Positions come from a distributed global ranking of the distinct labels.
     """
     labels = LandingArea(spark, base).order_feed().select(F.col("tipo_limite").alias("deadline")).distinct()
     labels = labels.withColumn("rank", deadline_rank("deadline"))
-    order = Window.orderBy(F.col("rank"), F.col("deadline").asc_nulls_last())
-    return labels.withColumn("position", F.row_number().over(order).cast("int"))
+    return global_position(labels, [F.col("rank"), F.col("deadline").asc_nulls_last()]).select(
+        "deadline", "rank", "position"
+    )
 
 
 # Reference SQL (DuckDB) stating what each report returns over the landed
