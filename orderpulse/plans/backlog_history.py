@@ -184,3 +184,60 @@ SELECT c.site_id, c.snapshot_ts, CAST(coalesce(k.entered, 0) AS BIGINT) AS enter
 FROM complete c LEFT JOIN k ON k.site_id = c.site_id AND k.snapshot_ts = c.snapshot_ts
 """
 
+
+
+# Age buckets of open deliveries, in hours open: label and lower bound.
+AGE_BUCKETS = (("<24h", 0.0), ("24-48h", 24.0), ("48-72h", 48.0), (">=72h", 72.0))
+UNKNOWN_AGE = "unknown"
+
+
+def backlog_age_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """Current open rows and pieces by how long their delivery has been open.
+
+    A delivery's age is the current snapshot time minus the first complete
+    snapshot in which it was open (from the delivery history); rows without a
+    delivery text are 'unknown'. The join to the history is keyed by (site,
+    delivery text), and adaptive execution splits a text that repeats often.
+    """
+    area = LandingArea(spark, base)
+    order_feed = area.order_feed()
+    current = S.current_snapshots(S.complete_snapshots(area.fetch_log(), order_feed))
+    rows = S.snapshot_rows(S.with_scan_bound(order_feed, current), current, S.REPORT_COLUMNS)
+    rows = rows.withColumn("delivery_text", F.col("entrega"))
+    open_rows = B.open_orders(B.conform_columns(rows), area.status_stages())
+    _, history = _open_snapshot_rows(area)
+    first = H.delivery_dwell(history).select("site_id", F.col("delivery").alias("delivery_text"), "first_open")
+    aged = open_rows.join(first, ["site_id", "delivery_text"], "left")
+    age = (F.unix_micros("snapshot_ts") - F.unix_micros("first_open")) / F.lit(3_600_000_000.0)
+    bucket, rank = F.lit(UNKNOWN_AGE), F.lit(len(AGE_BUCKETS))
+    for i, (label, lower) in enumerate(AGE_BUCKETS):
+        bucket = F.when(F.col("first_open").isNotNull() & (age >= lower), F.lit(label)).otherwise(bucket)
+        rank = F.when(F.col("first_open").isNotNull() & (age >= lower), F.lit(i)).otherwise(rank)
+    aged = aged.withColumns({"bucket": bucket, "bucket_rank": rank.cast("int")})
+    return aged.groupBy("site_id", "bucket", "bucket_rank").agg(
+        F.count("*").alias("orders"), F.sum("pieces").alias("pieces")
+    )
+
+
+BACKLOG_AGE_BUCKETS_SQL = f"""WITH {COMPLETE_SNAPSHOTS_SQL},
+cur AS (SELECT site_id, max(snapshot_ts) AS snapshot_ts FROM complete GROUP BY site_id),
+open_all AS (
+  SELECT DISTINCT o.fetch_id, o.row_no, o.site_id, o.snapshot_ts, o.entrega, o.qt_pecas
+  FROM order_feed o JOIN complete c ON o.site_id = c.site_id AND o.snapshot_ts = c.snapshot_ts
+  WHERE (o.canal IS NULL OR o.canal NOT IN ('TRF', 'DIST'))
+    AND o.status IN (SELECT status FROM status_stages WHERE stage = 'ABERTOS')),
+first AS (SELECT site_id, entrega, min(snapshot_ts) AS first_open FROM open_all WHERE entrega IS NOT NULL
+          GROUP BY site_id, entrega),
+cur_open AS (SELECT a.* FROM open_all a JOIN cur c ON a.site_id = c.site_id AND a.snapshot_ts = c.snapshot_ts),
+aged AS (
+  SELECT r.site_id, {number_sql("r.qt_pecas", "0.0")} AS pieces,
+         (epoch_us(r.snapshot_ts) - epoch_us(f.first_open)) / 3600000000.0 AS age, f.first_open
+  FROM cur_open r LEFT JOIN first f ON f.site_id = r.site_id AND f.entrega = r.entrega)
+SELECT site_id,
+       CASE WHEN first_open IS NULL THEN 'unknown' WHEN age >= 72 THEN '>=72h' WHEN age >= 48 THEN '48-72h'
+            WHEN age >= 24 THEN '24-48h' ELSE '<24h' END AS bucket,
+       CAST(CASE WHEN first_open IS NULL THEN 4 WHEN age >= 72 THEN 3 WHEN age >= 48 THEN 2
+            WHEN age >= 24 THEN 1 ELSE 0 END AS INTEGER) AS bucket_rank,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(pieces) AS DOUBLE) AS pieces
+FROM aged GROUP BY 1, 2, 3
+"""
