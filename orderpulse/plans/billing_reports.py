@@ -22,13 +22,29 @@ HOURLY_COLUMNS = ("site_id", "business_date", "hr", "total", "trf", "dist")
 REFRESH_COLUMNS = (*HOURLY_COLUMNS, "net", "cum_total", "cum_trf", "cum_dist", "cum_net")
 
 
-def hourly(spark: SparkSession, base: str, landed_before=None) -> DataFrame:
-    """The hourly table of a landing area, optionally as known at ``landed_before``."""
-    area = LandingArea(spark, base)
+def billing_rows(
+    area: LandingArea, landed_before=None, start_date: dt.date | None = None, end_date: dt.date | None = None
+) -> DataFrame:
+    """Landed billing rows, optionally only those landed by ``landed_before`` or
+    of business dates in [``start_date``, ``end_date``]; both filters reach the scan."""
     feed = area.billing_feed()
     if landed_before is not None:
         feed = feed.where(F.col("landed_at") <= F.lit(landed_before).cast("timestamp"))
-    return BL.hourly_table(feed, area.sites())
+    if start_date is not None:
+        feed = feed.where(F.col("business_date") >= F.lit(start_date))
+    if end_date is not None:
+        feed = feed.where(F.col("business_date") <= F.lit(end_date))
+    return feed
+
+
+def hourly(
+    spark: SparkSession, base: str, landed_before=None, start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+) -> DataFrame:
+    """The hourly table of a landing area, optionally as known at ``landed_before``
+    and limited to business dates in [``start_date``, ``end_date``]."""
+    area = LandingArea(spark, base)
+    return BL.hourly_table(billing_rows(area, landed_before, start_date, end_date), area.sites())
 
 
 def hourly_net(spark: SparkSession, base: str, include_trf: bool = True, include_dist: bool = True) -> DataFrame:
@@ -111,9 +127,12 @@ def running_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def intraday_hourly(spark: SparkSession, base: str) -> DataFrame:
+def intraday_hourly(
+    spark: SparkSession, base: str, start_date: dt.date | None = None, end_date: dt.date | None = None
+) -> DataFrame:
     """Hourly table with net sales and running totals (both channels on)."""
-    return BL.running_totals(hourly_net(spark, base)).select(*REFRESH_COLUMNS)
+    net = BL.net_sales(hourly(spark, base, start_date=start_date, end_date=end_date))
+    return BL.running_totals(net).select(*REFRESH_COLUMNS)
 
 
 def billing_report(spark: SparkSession, base: str, include_trf: bool = True, include_dist: bool = True) -> DataFrame:

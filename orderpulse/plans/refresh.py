@@ -19,7 +19,7 @@ from orderpulse.operators import billing as BL
 from orderpulse.operators import quality as Q
 from orderpulse.operators import snapshots as S
 from orderpulse.plans.backlog_reports import KPI_COLUMNS
-from orderpulse.plans.billing_reports import REFRESH_COLUMNS
+from orderpulse.plans.billing_reports import REFRESH_COLUMNS, billing_rows
 from orderpulse.plans.storage import new_run_dir, write_table
 from orderpulse.sources.tables import LandingArea
 
@@ -90,9 +90,16 @@ def order_backlog_refresh(spark: SparkSession, base: str, out: str | None = None
     )
 
 
-def publish_billing(spark: SparkSession, area: LandingArea, out: str) -> DataFrame:
-    """Write hourly table, day totals, coverage and feed audit; return the hourly table."""
-    hourly = BL.running_totals(BL.net_sales(BL.hourly_table(area.billing_feed(), area.sites())))
+def publish_billing(
+    spark: SparkSession, area: LandingArea, out: str, start_date=None, end_date=None
+) -> DataFrame:
+    """Write hourly table, day totals, coverage and feed audit; return the hourly table.
+
+    With a date range only those business dates are read and only their
+    partitions are replaced; the other dates keep their published rows.
+    """
+    rows = billing_rows(area, start_date=start_date, end_date=end_date)
+    hourly = BL.running_totals(BL.net_sales(BL.hourly_table(rows, area.sites())))
     hourly = _publish(spark, hourly.select(*REFRESH_COLUMNS), f"{out}/hourly", BY_DATE)
     audit = Q.feed_audit(area.fetch_log(), area.order_feed(), area.billing_feed(), area.feed_pages())
     write_all(
@@ -106,6 +113,13 @@ def publish_billing(spark: SparkSession, area: LandingArea, out: str) -> DataFra
     return hourly
 
 
-def intraday_billing_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Whole billing job over a landing area; returns the published hourly table."""
-    return publish_billing(spark, LandingArea(spark, base), out or new_run_dir(spark, "billing"))
+def intraday_billing_refresh(
+    spark: SparkSession, base: str, out: str | None = None, start_date=None, end_date=None
+) -> DataFrame:
+    """Whole billing job over a landing area; returns the published hourly table.
+
+    ``start_date`` and ``end_date`` limit the refresh to the touched business
+    dates, e.g. today's, leaving earlier days as published.
+    """
+    out = out or new_run_dir(spark, "billing")
+    return publish_billing(spark, LandingArea(spark, base), out, start_date, end_date)

@@ -43,3 +43,15 @@ def test_billing_refresh_is_idempotent(spark, tiny_base):
     RF.intraday_billing_refresh(spark, tiny_base, out=out)
     assert snapshot(spark, out, names) == first
     assert hourly == rows(intraday_hourly(spark, tiny_base))
+
+
+def test_billing_refresh_of_one_date_keeps_the_others(spark, tiny_base):
+    import datetime as dt
+
+    out = tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp")
+    full = rows(RF.intraday_billing_refresh(spark, tiny_base, out=out))
+    day = sorted({r[1] for r in full})[len({r[1] for r in full}) // 2]
+    RF.intraday_billing_refresh(spark, tiny_base, out=out, start_date=day, end_date=day)
+    assert rows(spark.read.parquet(os.path.join(out, "hourly")).select(*intraday_hourly(spark, tiny_base).columns)) == full
+    only = rows(intraday_hourly(spark, tiny_base, start_date=day, end_date=day))
+    assert only == [r for r in full if r[1] == day] and isinstance(day, dt.date)
