@@ -82,3 +82,80 @@ def test_audit_stream_counts_every_request(spark, small_base):
     assert got.groupBy().sum("n_requests").first()[0] == log.count()
     want = sorted(tuple(r) for r in AS.hourly_request_counts(log).collect())
     assert sorted(tuple(r) for r in got.select(*AS.AUDIT_COLUMNS).collect()) == want
+
+
+def replay_last_batch(checkpoint: str) -> int:
+    """Forget that the last micro-batch committed, as after a crash before its commit.
+
+    The checkpoint folder was made by this test; on restart Spark runs that
+    batch again from its recorded offsets.
+    """
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_change_nothing(spark):
+    later = [billing_row(200, 1, 1, "TODOS", DAY, S2, "08:00", "120")]
+    area = area_with(spark, day_rows(extra=later))
+    feed = spark.read.schema(BILLING_FEED_SCHEMA).parquet(area.base + "/billing_feed.parquet")
+    src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp") + "/billing_feed"
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    sites = spark.read.parquet(area.base + "/sites.parquet")
+    land_in_parts(spark, feed, src, "fetch_id", [[100], [101], [102], [200]])
+
+    def run():
+        stream = spark.readStream.schema(BILLING_FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        BIS.start_billing_stream(spark, stream, sites, out, out + "/_ck", {"availableNow": True}).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.parquet(out + "/hourly").select(*BI.REFRESH_COLUMNS).collect())
+
+    first = run()
+    assert replay_last_batch(out + "/_ck") == 3
+    assert run() == first == sorted(tuple(r) for r in BI.intraday_hourly(spark, area.base).collect())
+
+
+def test_backlog_stream_replay_changes_nothing(spark):
+    area = build_area(spark)
+    feed = spark.read.schema(ORDER_FEED_SCHEMA).parquet(area.base + "/order_feed.parquet")
+    src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp") + "/order_feed"
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    land_in_parts(spark, feed, src, "fetch_id", [[10], [11], [30], [30]])
+    fetch_log = spark.read.schema(FETCH_LOG_SCHEMA).parquet(area.base + "/fetch_log.parquet")
+    stages = spark.read.parquet(area.base + "/status_stages.parquet")
+
+    def run():
+        stream = spark.readStream.schema(ORDER_FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        BS.start_backlog_stream(spark, stream, fetch_log, stages, out, out + "/_ck", {"availableNow": True}).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.parquet(out + "/kpis").select(*BR.KPI_COLUMNS).collect())
+
+    first = run()
+    replay_last_batch(out + "/_ck")
+    assert run() == first
+    assert len(first) == 2
+
+
+def test_landing_stream_lands_each_page_once(spark):
+    from builders import FEED_PAGES_SCHEMA
+    from orderpulse.streaming import landing_stream as LS
+    from test_landing import build
+
+    area = build(spark)
+    pages = spark.read.schema(FEED_PAGES_SCHEMA).parquet(area.base + "/feed_pages.parquet")
+    src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp") + "/feed_pages"
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    land_in_parts(spark, pages, src, "fetch_id", [[1, 2], [3, 4, 5], [1], [6, 7, 8, 9]])
+    fetch_log = spark.read.schema(FETCH_LOG_SCHEMA).parquet(area.base + "/fetch_log.parquet")
+
+    def run():
+        stream = spark.readStream.schema(FEED_PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        LS.start_order_landing_stream(spark, stream, fetch_log, out, out + "/_ck", {"availableNow": True}).awaitTermination()
+        landed = spark.read.parquet(out + "/rows")
+        return landed.count(), landed.select("fetch_id", "row_no").distinct().count(), spark.read.parquet(out + "/quarantine").count()
+
+    assert run() == (2, 2, 7)
+    replay_last_batch(out + "/_ck")
+    assert run() == (2, 2, 7)
