@@ -424,9 +424,11 @@ def overdue_open_deliveries(spark: SparkSession, base: str) -> DataFrame:
     area = LandingArea(spark, base)
     _, rows = current_open_orders(area, columns=(*S.REPORT_COLUMNS, "dt_limite"))
     rows = with_site_zone(rows, area.sites())
-    due = F.try_to_timestamp(F.col("due_text"), F.lit(DUE_FORMAT))
-    now = local_time("snapshot_ts", "zone").cast("timestamp")
-    hours = (F.unix_micros(now) - F.unix_micros(due)) / F.lit(3_600_000_000.0)
+    # Both sides are wall-clock times (TIMESTAMP_NTZ), so the difference is the
+    # wall-clock gap whatever the session time zone.
+    due = F.try_to_timestamp(F.col("due_text"), F.lit(DUE_FORMAT)).cast("timestamp_ntz")
+    now = local_time("snapshot_ts", "zone")
+    hours = F.timestamp_diff("MICROSECOND", due, now) / F.lit(3_600_000_000.0)
     return rows.where(due < now).select(
         "site_id", "snapshot_ts", "fetch_id", "row_no", "delivery", "status", "due_text", hours.alias("hours_overdue")
     )
