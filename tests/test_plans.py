@@ -37,3 +37,21 @@ def test_backlog_scan_reads_only_needed_columns(spark, tiny_base):
 def test_status_lookup_is_broadcast(spark, tiny_base):
     text = plan_text(BR.backlog_kpis(spark, tiny_base))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [BR.deadline_bucket_summary, BR.backlog_kpis, BI.intraday_hourly, BI.latest_billing_hours,
+     BI.billing_restatements, BH.status_transitions, BH.delivery_dwell, AR.feed_audit],
+    ids=lambda f: f.__name__,
+)
+def test_aggregates_stay_hash_based(spark, tiny_base, fn):
+    assert "SortAggregate" not in plan_text(fn(spark, tiny_base))
+
+
+def test_current_backlog_scan_has_time_bound(spark, tiny_base):
+    df = BR.deadline_bucket_summary(spark, tiny_base)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "GreaterThanOrEqual(snapshot_ts" in line]
+    assert pushed, text
