@@ -16,6 +16,7 @@ from orderpulse.config import DISTRIBUTION_FEED, TOTAL_FEED, TRANSFER_FEED
 from orderpulse.functions import extract_hour, format_quantity, hour_label
 from orderpulse.operators import billing as BL
 from orderpulse.operators.snapshots import distinct_rows
+from orderpulse.plans.storage import ensure_checkpoint_dir
 from orderpulse.sources.tables import LandingArea
 
 HOURLY_COLUMNS = ("site_id", "business_date", "hr", "total", "trf", "dist")
@@ -47,6 +48,17 @@ def hourly(
     return BL.hourly_table(billing_rows(area, landed_before, start_date, end_date), area.sites())
 
 
+def reusable_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly table computed once and checkpointed to the shared folder.
+
+    For reports that read the hourly table several times: the table is small
+    (at most 24 rows per site and day), while recomputing it would scan and
+    shuffle the raw billing rows again for every use.
+    """
+    ensure_checkpoint_dir(spark)
+    return hourly(spark, base).checkpoint(eager=True)
+
+
 def hourly_net(spark: SparkSession, base: str, include_trf: bool = True, include_dist: bool = True) -> DataFrame:
     """Hourly table with switches applied and net sales."""
     return BL.net_sales(BL.channel_toggle(hourly(spark, base), include_trf, include_dist))
@@ -485,3 +497,64 @@ SELECT DISTINCT fetch_id, row_no, site_id, feed, business_date, snapshot_ts, per
        incluidos, aprovados
 FROM billing_feed WHERE feed = 'TODOS'
 """
+
+
+# Same weekday in the previous four weeks, in days back.
+PACE_OFFSETS = (7, 14, 21, 28)
+
+
+def billing_intraday_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Billed so far at each site and day against the same hour on earlier same weekdays.
+
+    ``billed_so_far`` is the day's total through its last billed hour;
+    ``prior_mean`` is the mean, over the previous four same weekdays that
+    have hours at the site, of their total billed through that same hour;
+    ``pace`` is their ratio (null without a prior day or when it is 0).
+    Prior days come from a dense (site, date, hour) table joined on shifted
+    dates, one row per offset.
+    """
+    h = reusable_hourly(spark, base)
+    days = h.groupBy(*BL.DAY_KEYS).agg(F.max("hr").alias("known_hour"), F.sum("total").alias("billed_so_far"))
+    grid = days.select(*BL.DAY_KEYS, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hr"))
+    grid = grid.join(h.select(*BL.HOUR_KEYS, "total"), list(BL.HOUR_KEYS), "left")
+    through = Window.partitionBy(*BL.DAY_KEYS).orderBy("hr").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = grid.withColumn("cum", F.sum(F.coalesce(F.col("total"), F.lit(0.0))).over(through)).select(
+        "site_id", F.col("business_date").alias("prior_date"), F.col("hr").alias("known_hour"), "cum"
+    )
+    asks = days.select(
+        *BL.DAY_KEYS, "known_hour", F.explode(F.array(*[F.lit(d) for d in PACE_OFFSETS])).alias("back")
+    ).withColumn("prior_date", F.date_sub("business_date", F.col("back")))
+    prior = asks.join(cum, ["site_id", "prior_date", "known_hour"], "inner").groupBy(*BL.DAY_KEYS).agg(
+        F.avg("cum").alias("prior_mean"), F.count("*").alias("n_prior_days")
+    )
+    out = days.join(prior, list(BL.DAY_KEYS), "left")
+    return out.select(
+        *BL.DAY_KEYS,
+        F.col("known_hour").cast("int").alias("known_hour"),
+        "billed_so_far",
+        "prior_mean",
+        F.coalesce(F.col("n_prior_days"), F.lit(0)).cast("bigint").alias("n_prior_days"),
+        F.when(F.col("prior_mean") != 0, F.col("billed_so_far") / F.col("prior_mean")).alias("pace"),
+    )
+
+
+BILLING_INTRADAY_PACE_SQL = HOURLY_TABLE_SQL + """,
+days AS (SELECT site_id, business_date, max(hr) AS known_hour, sum(total) AS billed_so_far
+         FROM hourly GROUP BY site_id, business_date),
+grid AS (SELECT d.site_id, d.business_date, CAST(r.range AS INTEGER) AS hr FROM days d CROSS JOIN range(24) r),
+cum AS (
+  SELECT g.site_id, g.business_date AS prior_date, g.hr AS known_hour,
+         sum(coalesce(x.total, 0.0)) OVER (PARTITION BY g.site_id, g.business_date ORDER BY g.hr
+                                           ROWS UNBOUNDED PRECEDING) AS cum
+  FROM grid g LEFT JOIN hourly x ON x.site_id = g.site_id AND x.business_date = g.business_date AND x.hr = g.hr),
+asks AS (SELECT d.site_id, d.business_date, d.known_hour, CAST(d.business_date - o.back AS DATE) AS prior_date
+         FROM days d CROSS JOIN (VALUES (7), (14), (21), (28)) o(back)),
+prior AS (SELECT a.site_id, a.business_date, avg(c.cum) AS prior_mean, count(*) AS n_prior_days
+          FROM asks a JOIN cum c ON c.site_id = a.site_id AND c.prior_date = a.prior_date
+           AND c.known_hour = a.known_hour
+          GROUP BY a.site_id, a.business_date)
+SELECT d.site_id, d.business_date, CAST(d.known_hour AS INTEGER) AS known_hour, d.billed_so_far, p.prior_mean,
+       CAST(coalesce(p.n_prior_days, 0) AS BIGINT) AS n_prior_days,
+       CASE WHEN p.prior_mean <> 0 THEN d.billed_so_far / p.prior_mean END AS pace
+FROM days d LEFT JOIN prior p ON p.site_id = d.site_id AND p.business_date = d.business_date
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators import billing as BL
-from orderpulse.plans.billing_reports import HOURLY_TABLE_SQL, hourly
+from orderpulse.plans.billing_reports import HOURLY_TABLE_SQL, reusable_hourly
 
 FORECAST_COLUMNS = (
     "site_id",
@@ -79,7 +79,7 @@ def end_of_day_billing_forecast(
     With ``as_of_hour`` every day is cut at that hour, which lets complete
     days be used as held-out checks of the forecast.
     """
-    return forecast_from_hourly(hourly(spark, base), as_of_hour, complete_hour).select(*FORECAST_COLUMNS)
+    return forecast_from_hourly(reusable_hourly(spark, base), as_of_hour, complete_hour).select(*FORECAST_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the forecast with every day known up to its last hour.
