@@ -30,13 +30,18 @@ ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1
 CHUNK_BYTES = 4 << 20
 # Anchors, and passages, handled by one task at a time.
-GROUP_ANCHORS = 4_000_000
-GROUP_PASSAGES = 250_000
+GROUP_ANCHORS = 2_000_000
+GROUP_PASSAGES = 100_000
 # Hashes carry their place in the low bits while the least one is looked for.
 PLACE_BITS = 16
 NO_ID = np.iinfo(np.int64).max
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one by one, as they hold much data each."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 def _packed(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
@@ -234,10 +239,11 @@ def _repeated_anchors(chunks: DataFrame) -> DataFrame:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hashes = np.frombuffer(data.as_buffer(), np.uint64)
                 cuts = np.searchsorted(_group_of(hashes, groups), np.arange(groups + 1))
-                parts = [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+                filled = np.flatnonzero(np.diff(cuts))
+                parts = [hashes[cuts[g] : cuts[g + 1]].tobytes() for g in filled]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(groups)), pa.array([chunk] * groups), pa.array(cuts[:-1]), pa.array(parts)],
-                    names=["group", "chunk", "start", "hashes"])
+                    [pa.array(filled), pa.array([chunk] * len(filled), pa.int64()), pa.array(cuts[filled]),
+                     pa.array(parts, pa.binary())], names=["group", "chunk", "start", "hashes"])
 
     def find(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(data.as_buffer(), np.uint64) for data in table["hashes"]]
@@ -254,7 +260,8 @@ def _repeated_anchors(chunks: DataFrame) -> DataFrame:
                          "bits": pa.array(bits, pa.binary())})
 
     dealt = chunks.select("chunk", "hashes").mapInArrow(deal, "group bigint, chunk bigint, start bigint, hashes binary")
-    found = dealt.groupBy("group").applyInArrow(find, "chunk bigint, start bigint, count bigint, bits binary")
+    # The number of partitions is given, as work and not bytes counts here.
+    found = dealt.repartition(groups, "group").groupBy("group").applyInArrow(find, "chunk bigint, start bigint, count bigint, bits binary")
     return found.groupBy("chunk").agg(F.collect_list(F.struct("start", "count", "bits")).alias("flags"))
 
 
@@ -263,7 +270,7 @@ def _smallest_owners(flagged: DataFrame, groups: int) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in map(lambda i: batch.slice(i, 1).to_pylist()[0], range(batch.num_rows)):
+            for row in _rows(batch):
                 chunk = Chunk(row)
                 example, smallest, _ = chunk.distinct()
                 group = _group_of(chunk.hashes[example], groups)
@@ -303,7 +310,7 @@ def _smallest_owners(flagged: DataFrame, groups: int) -> DataFrame:
 
     passages = flagged.drop("hashes").mapInArrow(
         gather, "group bigint, chunk bigint, text binary, counts binary, places binary, owners binary")
-    found = passages.groupBy("group").applyInArrow(
+    found = passages.repartition(groups, "group").groupBy("group").applyInArrow(
         compare, "chunk bigint, group bigint, runs bigint, values binary, lengths binary")
     return found.groupBy("chunk").agg(F.collect_list(F.struct("group", "runs", "values", "lengths")).alias("answers"))
 
@@ -326,7 +333,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in map(lambda i: batch.slice(i, 1).to_pylist()[0], range(batch.num_rows)):
+            for row in _rows(batch):
                 yield _cleaned(row, groups, key)
 
     schema = f"`{key}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"

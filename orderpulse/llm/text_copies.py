@@ -165,7 +165,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
         return pa.table({"id": own_ids[some], "root": found[some]})
 
     texts = rows.join(tasks, "id").select("id", "text", "group", "pair.i", "pair.j")
-    links = texts.groupBy("group", "i", "j").applyInArrow(compare, "id bigint, root bigint")
+    # Enough partitions for the comparing, which takes longer than the few bytes suggest.
+    links = texts.repartition(packs, "group", "i", "j").groupBy("group", "i", "j").applyInArrow(compare, "id bigint, root bigint")
     classes = components(links)
     classed = equal.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias("member"), F.coalesce("component", "first").alias("class"))
