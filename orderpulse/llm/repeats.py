@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.shingles import mixed, text_bytes
-from orderpulse.llm.tables import arrow_batches, corpus_table, staged
+from orderpulse.llm.tables import arrow_batches, corpus_table, release, staged
 
 LENGTH = 50
 ANCHOR = 16
 # Places that the anchor can have in a string.
 PLACES = LENGTH - ANCHOR + 1
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 # Anchors, and passages, handled by one task at a time.
 GROUP_ANCHORS = 2_000_000
 GROUP_PASSAGES = 100_000
@@ -329,6 +329,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     flags = staged(_repeated_anchors(chunks), "repeated-anchors")
     flagged = staged(chunks.drop("hashes").join(flags, "chunk", "left"), "flagged")
     groups = (chunks.agg(F.sum("runs")).first()[0] or 0) // 4 // GROUP_PASSAGES + 1
+    release(chunks)
     answers = staged(_smallest_owners(flagged, groups), "answers")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

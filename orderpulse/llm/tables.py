@@ -15,15 +15,36 @@ def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders that this process has written and may remove again.
+_written: dict[str, str] = {}
+
+
 def staged(df: DataFrame, job: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage: a lost executor costs a reread, not
-    the work that made the rows.
+    the work that made the rows. Shuffle files of the work are removed at once.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table.inputFiles()[0].rsplit("/", 1)[0]] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a table that `staged` returned, once nothing reads it any more."""
+    path = _written.pop(table.inputFiles()[0].rsplit("/", 1)[0])
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
