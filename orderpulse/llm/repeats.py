@@ -62,6 +62,11 @@ def _hashes(eights: np.ndarray, at) -> np.ndarray:
     return mixed(eights[at] + np.uint64(0x9E3779B97F4A7C15) * mixed(eights[second]))
 
 
+def _names(data: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Evenly spread names of anchors; their hashes are not, as each is the least of many."""
+    return mixed(_hashes(_eights(data), anchor))
+
+
 def anchor_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: first string, number of strings, place of the anchor.
 
@@ -163,7 +168,7 @@ class Chunk:
         first = np.cumsum(_unpacked(row["firsts"], np.int32, runs), dtype=np.int64)
         count = _unpacked(row["counts"], np.uint8, runs).astype(np.int64)
         anchor = first + _unpacked(row["places"], np.uint8, runs)
-        hashes = _hashes(_eights(self.data), anchor)
+        hashes = _names(self.data, anchor)
         repeated = np.isin(hashes, self._repeated(hashes, row["flags"] or []))
         self.first, self.count, self.anchor, self.hashes = (x[repeated] for x in (first, count, anchor, hashes))
         self.owner = self.ids[np.searchsorted(np.cumsum(self.lengths), self.first, side="right")]
@@ -219,7 +224,7 @@ def _chunks(rows: DataFrame) -> DataFrame:
                 lengths = np.diff(starts)
                 data = np.append(data, np.zeros(64, np.uint8))
                 first, count, anchor = anchor_runs(data, lengths)
-                hashes = np.unique(_hashes(_eights(data), anchor)) if len(first) else np.zeros(0, np.uint64)
+                hashes = np.unique(_names(data, anchor))
                 ids = part.column("id").fill_null(NO_ID).to_numpy()
                 row = [chunk, ids.tobytes(), lengths.astype(np.int64).tobytes(), _packed(data[:-64]), len(first),
                        _packed(np.diff(first, prepend=0).astype(np.int32)), _packed(count.astype(np.uint8)),
