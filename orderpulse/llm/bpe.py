@@ -26,10 +26,10 @@ WORD_END = "</w>"
 # What the vocabulary's own word pattern finds in lower-case ASCII text, written for the faster engine.
 ASCII_WORDS = re.compile(r"[a-z]++|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^ \t\n\r\f\va-z0-9]++")
 # Encoded words are kept until there are this many.
-CACHED_WORDS = 500_000
-ENCODED_ROWS = 500
+CACHED_WORDS = 150_000
+ENCODED_ROWS = 200
 # Words merged together; few enough for their trees to stay in the processor's cache.
-MERGED_WORDS = 4096
+MERGED_WORDS = 2048
 LOW_IDS = 512
 
 

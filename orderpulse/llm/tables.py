@@ -53,6 +53,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def arrow_batches(batch: pa.RecordBatch, rows: int):
-    """Slices of at most ``rows`` rows."""
+    """Slices of at most ``rows`` rows; memory that their handling left unused goes back to the system."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

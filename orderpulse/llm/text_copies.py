@@ -25,7 +25,7 @@ from orderpulse.llm.vector_copies import linked_groups
 
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 21, 6
-SIGNED_TEXTS = 500
+SIGNED_TEXTS = 250
 # Texts compared in one task; candidates beyond that are compared in pairs of such groups.
 COMPARED_TEXTS = 500
 
