@@ -36,7 +36,8 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
     )
     a = fetch_log.select("fetch_id", "site_id", "feed", "snapshot_ts", "http_status")
     a = a.join(landed, "fetch_id", "left").join(answers, "fetch_id", "left")
-    n_rows = F.coalesce(F.col("n_landed"), F.col("n_page"), F.lit(0)).cast("bigint")
+    # A stored answer says itself what it delivered.
+    n_rows = F.coalesce(F.when(F.col("has_page"), F.col("n_page")), F.col("n_landed"), F.lit(0)).cast("bigint")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & (n_rows > 0)
     error = (
         F.when(ok, F.lit(None).cast("string"))

@@ -1,10 +1,10 @@
 """A stored table of billed hours that batches of landed billing rows merge into.
 
-The store keeps, for every (site, business date, feed, hour), the page sums of
-its newest snapshot only: one entry per page (``fetch_id``) of that snapshot.
-Merging a batch replaces a page's entry when the page is seen again (so a
-replayed batch or a page landed twice changes nothing), adds the pages of a
-newer snapshot and drops the older one, and ignores pages of older snapshots.
+The store keeps, for every (site, business date, feed, hour), the rows of its
+newest snapshot only, one entry per page and row. Merging a batch changes
+nothing for rows seen before (a replayed batch, or a page landed twice), adds
+the rows of a newer snapshot and drops the older one, and ignores rows of older
+snapshots. A page may arrive in parts.
 The final value of a key is the sum of its entries, so merge order never
 matters. The store is partitioned by business date and a merge rewrites only
 the dates its batch touches.
@@ -19,32 +19,25 @@ from orderpulse.operators import billing as BL
 from orderpulse.plans.storage import ensure_checkpoint_dir, new_run_dir, table_exists, write_table
 from orderpulse.sources.tables import LandingArea
 
-ENTRY_KEY = (*BL.FEED_HOUR_KEYS, "snapshot_ts", "fetch_id")
+ENTRY_KEY = (*BL.FEED_HOUR_KEYS, "snapshot_ts", "fetch_id", "row_no")
 STORE_COLUMNS = (*ENTRY_KEY, "invoiced")
 
 
-def page_hour_sums(rows: DataFrame) -> DataFrame:
-    """Distinct hour rows summed per key, snapshot and page."""
-    keyed = rows.select(*BL.FEED_HOUR_KEYS, "snapshot_ts", "fetch_id", "row_no", "invoiced")
-    keyed = keyed.repartition(*BL.FEED_HOUR_KEYS).distinct()
-    return keyed.groupBy(*ENTRY_KEY).agg(F.sum("invoiced").alias("invoiced"))
-
-
 def newest_entries(entries: DataFrame) -> DataFrame:
-    """Keep one entry per page, and only the entries of each key's newest snapshot."""
-    per_page = entries.groupBy(*ENTRY_KEY).agg(F.max("invoiced").alias("invoiced"))
+    """Keep one entry per page and row, and only those of each key's newest snapshot."""
+    per_row = entries.groupBy(*ENTRY_KEY).agg(F.max("invoiced").alias("invoiced"))
     newest = F.max("snapshot_ts").over(Window.partitionBy(*BL.FEED_HOUR_KEYS))
-    return per_page.withColumn("_newest", newest).where(F.col("snapshot_ts") == F.col("_newest")).drop("_newest")
+    return per_row.withColumn("_newest", newest).where(F.col("snapshot_ts") == F.col("_newest")).drop("_newest")
 
 
 def merge_batch(spark: SparkSession, store: str, rows: DataFrame) -> None:
     """Merge hour rows (from ``billing.hour_rows``) into the store at ``store``.
 
     Entries of the touched dates are re-derived from the stored entries plus
-    the batch and checkpointed before those dates are overwritten. A page seen
-    again yields the same sums, so taking either copy is exact.
+    the batch and checkpointed before those dates are overwritten. A row seen
+    again is the same row, so taking either copy is exact.
     """
-    batch = page_hour_sums(rows)
+    batch = rows.select(*STORE_COLUMNS)
     if table_exists(spark, store):
         dates = batch.select("business_date").distinct()
         stored = spark.read.parquet(store).join(dates, "business_date", "left_semi").select(*STORE_COLUMNS)

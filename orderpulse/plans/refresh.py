@@ -40,9 +40,9 @@ def write_all(tables: dict[str, tuple[DataFrame, tuple[str, ...]]], out: str) ->
 
 
 def _publish(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...], spread_by: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...]
 ) -> DataFrame:
-    write_table(df, path, partition_by=partition_by, spread_by=spread_by)
+    write_table(df, path, partition_by=partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -72,9 +72,9 @@ def publish_backlog(spark: SparkSession, order_feed: DataFrame, fetch_log: DataF
     backlog = S.snapshot_rows(S.with_scan_bound(order_feed, current), current, S.RAW_ORDER_COLUMNS).select(
         "site_id", "snapshot_ts", "fetch_id", "row_no", *S.RAW_ORDER_COLUMNS
     )
-    backlog = _publish(spark, backlog, f"{out}/current_backlog", BY_SITE, spread_by="fetch_id")
+    backlog = _publish(spark, backlog, f"{out}/current_backlog", BY_SITE)
     open_rows = B.open_orders(B.conform_columns(backlog), stages).select(*B.OPEN_ORDER_COLUMNS)
-    open_rows = _publish(spark, open_rows, f"{out}/open_orders", BY_SITE, spread_by="fetch_id")
+    open_rows = _publish(spark, open_rows, f"{out}/open_orders", BY_SITE)
     cube = _publish(spark, B.backlog_cube(open_rows), f"{out}/backlog_cube", BY_SITE)
     kpis = B.kpis(cube, B.SITE_KEYS, current).select(*KPI_COLUMNS)
     reports = {"kpis": kpis, **backlog_report_tables(cube)}

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+# What Spark says when nothing has been written at a path yet.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,8 +43,6 @@ def write_table(
     path: str,
     partition_by: tuple[str, ...] = (),
     replace_partitions: bool = True,
-    spread_by: str | None = None,
-    spread: int = 8,
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
@@ -50,16 +51,11 @@ def write_table(
     site's or one day's rows are swapped as a unit and a rerun writes the
     same files again.
 
-    Rows are first clustered by the partition columns so that each partition
-    gets few files. For large tables, ``spread_by`` names a column whose hash
-    splits each partition over up to ``spread`` writers, so one busy site is
-    never written by a single task.
+    Rows are first rebalanced by the partition columns: small partitions get one
+    file each, and a large one is split over as many writers as its size needs.
     """
     if partition_by:
-        cluster = [F.col(c) for c in partition_by]
-        if spread_by:
-            cluster.append(F.pmod(F.hash(spread_by), F.lit(spread)))
-        df = df.repartition(*cluster)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -69,11 +65,18 @@ def write_table(
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
+    """True when a Parquet table has been written at ``path``.
+
+    Only a missing path or a folder without data files means "no table". Any
+    other error is raised: a table that can't be read just now must not be
+    taken for an absent one and be overwritten.
+    """
     try:
         spark.read.parquet(path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return False
+        raise
     return True
 
 

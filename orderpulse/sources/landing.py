@@ -42,12 +42,16 @@ def answer_reason(body: Column, elements: Column, length: Column) -> Column:
 def parse_answers(pages: DataFrame, keys: Sequence[str], body: str = "body") -> DataFrame:
     """Add ``elements`` (parsed array), ``n_elements``, ``valid`` and ``reason``.
 
-    ``from_json`` alone would wrap a single object into a one-element array,
-    so the answer must also have a JSON array length to be valid.
+    The whole text must be one JSON array: it is parsed as the only value of an
+    object and of an array, so text after it, a second array or single quotes
+    make it invalid.
     """
     b = F.col(body)
-    elements = F.from_json(b, answer_schema(keys))
-    length = F.json_array_length(b)
+    wrapped = T.StructType([T.StructField("answer", answer_schema(keys))])
+    elements = F.from_json(
+        F.concat(F.lit('{"answer":'), b, F.lit("}")), wrapped, {"allowSingleQuotes": "false"})["answer"]
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    length = F.when(alone & (elements.isNotNull() | ~b.contains("'")), F.json_array_length(b))
     parsed = pages.withColumns({"elements": elements, "_len": length})
     reason = answer_reason(b, F.col("elements"), F.col("_len"))
     parsed = parsed.withColumn("reason", reason)

@@ -92,8 +92,13 @@ def paged_order_listing(spark: SparkSession, fetcher: str, pages: int, page_size
 
     Returns (position, start_row, row_no, order fields...) for valid pages;
     ``position`` is the page's start row plus the row's place in it minus one.
+    Fails if the last page is full, as the listing may then be incomplete.
     """
     parsed = parse_answers(read_pages(spark, fetcher, pages, page_size, **options), ORDER_KEYS)
+    last = int(options.get("first_row", "1")) + (pages - 1) * page_size
+    full = (F.col("start_row") == last) & (F.col("n_elements") >= page_size)
+    more = F.raise_error(F.lit(f"the last of {pages} pages is full, so there may be more rows: request more pages"))
+    parsed = parsed.withColumn("valid", F.when(full, more.cast("boolean")).otherwise(F.col("valid")))
     rows = answer_rows(parsed, ORDER_KEYS, ("start_row",))
     position = (F.col("start_row").cast("bigint") + F.col("row_no") - 1).alias("position")
     return rows.select(position, "start_row", "row_no", *[k.lower() for k in ORDER_KEYS])

@@ -18,18 +18,13 @@ from orderpulse.streaming.sources import table_stream
 AUDIT_COLUMNS = ("feed", "window_start", "n_requests", "n_failed", "n_timeouts", "max_elapsed_ms")
 
 
-def hourly_request_counts(requests: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Requests, failures, timeouts and slowest answer per feed and UTC hour.
 
-    Without ``watermark`` every request counts however late it arrives and
-    the state keeps one row per feed and hour. With a delay such as
-    ``"2 days"`` Spark drops state for older windows and ignores requests that
-    arrive later than that, which bounds the state of a stream that runs for
-    years.
+    Every request counts however late it arrives; the state keeps one row per
+    feed and hour.
     """
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200)
-    if watermark:
-        requests = requests.withWatermark("requested_at", watermark)
     return requests.groupBy("feed", F.window("requested_at", "1 hour").alias("w")).agg(
         F.count("*").alias("n_requests"),
         F.count(F.when(failed, True)).alias("n_failed"),
@@ -44,16 +39,17 @@ def start_audit_stream(
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
-    watermark: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; the hourly counts are upserted into ``out``/feed_hours."""
     table = f"{out}/feed_hours"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_date", F.to_date("window_start"))
+        # The changed windows are read several times; the aggregation should run once.
+        rows = batch.withColumn("window_date", F.to_date("window_start")).persist()
         upsert_partitions(spark, table, rows, ("feed", "window_start"), ("window_date",))
+        rows.unpersist()
 
-    writer = hourly_request_counts(stream, watermark).writeStream.outputMode("update").foreachBatch(handle)
+    writer = hourly_request_counts(stream).writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 

@@ -80,3 +80,12 @@ def test_answer_files_on_disk(spark):
     good = sorted((r.entrega, r.qt_pecas, r.canal) for r in rows if r._corrupt_record is None)
     assert good == [("1", "3", None), ("2", None, "TRF")]
     assert [r.source_file.endswith("c.json") for r in rows if r._corrupt_record is not None] == [True]
+
+
+def test_only_one_whole_array_is_valid(spark):
+    # Made-up answers that a lenient parser takes for arrays.
+    bodies = ['[{"ENTREGA": "1"}]', "[]", '[{"ENTREGA": "1"}] xx', '[{"ENTREGA": "1"}][{"ENTREGA": "2"}]', "[{'ENTREGA': '1'}]",
+              '[{"ENTREGA": "it\'s"}]']
+    pages = spark.createDataFrame(list(enumerate(bodies)), "fetch_id bigint, body string")
+    parsed = landing.parse_answers(pages, landing.ORDER_KEYS).orderBy("fetch_id").collect()
+    assert [r.valid for r in parsed] == [True, True, False, False, False, True]

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from orderpulse.sources import paged
 
 
@@ -21,4 +23,6 @@ def test_every_page_is_read(spark):
     got = [(r.position, r.entrega, r.qt_pecas) for r in listing.orderBy("position").collect()]
     assert got == [(1, "1", "1"), (2, "2", "2"), (3, "3", "1"), (4, "4", "2"), (5, "5", "1"), (6, "6", "2")]
     assert [tuple(r) for r in paged.invalid_pages(spark, fetcher, 4, 2, folder=folder).collect()] == [(7, "no_body")]
+    with pytest.raises(Exception, match="the last of 3 pages is full"):
+        paged.paged_order_listing(spark, fetcher, pages=3, page_size=2, folder=folder).collect()
     assert paged.read_pages(spark, fetcher, 4, 2, folder=folder).rdd.getNumPartitions() == 4
