@@ -5,6 +5,7 @@ from __future__ import annotations
 from builders import Area, request, ts
 from orderpulse.plans import landing as LA
 from orderpulse.operators import quality as Q
+from orderpulse.sources import landing
 from orderpulse.sources.tables import LandingArea
 
 # Made-up answers, one per case, including deliberately broken ones.
