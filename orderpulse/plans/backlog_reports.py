@@ -16,7 +16,7 @@ from orderpulse.operators import backlog as B
 from orderpulse.operators import snapshots as S
 from orderpulse.operators.billing import with_site_zone
 from orderpulse.operators.ranking import global_position
-from orderpulse.plans.storage import new_run_dir, write_table
+from orderpulse.plans.storage import new_run_dir, new_run_name, write_table
 from orderpulse.sources.tables import LandingArea
 
 KPI_COLUMNS = ("site_id", "snapshot_ts", "open_orders", "open_pieces", "pieces_per_order", "distinct_statuses")
@@ -73,21 +73,21 @@ def classify_status(spark: SparkSession, base: str) -> DataFrame:
 def current_backlog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Publish each site's current backlog and return the published table.
 
-    The table is partitioned by site and each site's partition is replaced
-    as a unit, so rerunning after a stop rewrites the same rows.
+    The table is partitioned by site. Every run writes a folder of its own, under
+    ``out`` if given, so no rows of earlier backlogs stay in it.
     """
     area = LandingArea(spark, base)
     rows = S.current_backlog(area.order_feed(), area.fetch_log())
-    out = out or new_run_dir(spark, "current_backlog")
+    out = f"{out}/{new_run_name()}" if out else new_run_dir(spark, "current_backlog")
     write_table(rows, out, partition_by=("site_id",))
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
 def open_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Publish the open rows of every current backlog and return the table."""
+    """Publish the open rows of every current backlog, in a folder of their own, and return the table."""
     _, rows = current_open_orders(LandingArea(spark, base))
     rows = rows.select(*B.OPEN_ORDER_COLUMNS)
-    out = out or new_run_dir(spark, "open_orders")
+    out = f"{out}/{new_run_name()}" if out else new_run_dir(spark, "open_orders")
     write_table(rows, out, partition_by=("site_id",))
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 

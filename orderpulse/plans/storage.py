@@ -33,9 +33,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def new_run_name() -> str:
+    """A name that no other run has."""
+    return f"run-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/{job}/{new_run_name()}"
 
 
 def write_table(

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.operators import snapshots as S
 from orderpulse.plans.backlog_reports import KPI_COLUMNS
-from orderpulse.plans.refresh import publish_backlog
-from orderpulse.plans.storage import ensure_checkpoint_dir, new_run_dir, table_exists, write_table
+from orderpulse.plans.refresh import live_runs, publish_backlog, published
+from orderpulse.plans.storage import new_run_dir, table_exists, write_table
 from orderpulse.sources.tables import LandingArea
 from orderpulse.streaming.sources import table_stream
 
@@ -48,12 +48,9 @@ def start_backlog_stream(
             touched = batch.select("site_id").distinct()
             schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
             rows = spark.read.schema(schema).parquet(landed).join(touched, "site_id", "left_semi").drop("batch_id")
-            if table_exists(spark, f"{out}/snapshots"):
-                # One row per site; checkpointed because the same folder is rewritten below.
-                ensure_checkpoint_dir(spark)
-                published = spark.read.schema("snapshot_ts timestamp, site_id bigint").parquet(f"{out}/snapshots")
-                published = published.withColumnRenamed("snapshot_ts", "_published").checkpoint(eager=True)
-                rows = rows.join(published, "site_id", "left").where(
+            if table_exists(spark, f"{out}/live"):
+                newest = live_runs(spark, out).select("site_id", F.col("snapshot_ts").alias("_published"))
+                rows = rows.join(newest, "site_id", "left").where(
                     F.col("_published").isNull() | (F.col("snapshot_ts") >= F.col("_published"))
                 ).drop("_published")
             requests = fetch_log.join(touched, "site_id", "left_semi")
@@ -74,5 +71,4 @@ def stream_backlog_refresh(spark: SparkSession, base: str, out: str | None = Non
         f"{out}/_checkpoint", trigger={"availableNow": True},
     )
     query.awaitTermination()
-    kpis = spark.read.parquet(f"{out}/kpis")
-    return kpis.select(*KPI_COLUMNS).withColumn("site_id", F.col("site_id").cast("bigint"))
+    return published(spark, out, "kpis").select(*KPI_COLUMNS)

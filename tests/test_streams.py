@@ -8,11 +8,13 @@ import tempfile
 from builders import BILLING_FEED_SCHEMA, FETCH_LOG_SCHEMA, ORDER_FEED_SCHEMA, billing_row, ts
 from orderpulse.plans import backlog_reports as BR
 from orderpulse.plans import billing_reports as BI
+from orderpulse.plans.refresh import published
 from orderpulse.streaming import audit_stream as AS
 from orderpulse.streaming import backlog_stream as BS
 from orderpulse.streaming import billing_stream as BIS
 from test_backlog import build_area
 from test_billing import DAY, S0, S2, area_with, day_rows
+from test_refresh import dispatch_everything
 
 
 def land_in_parts(spark, df, folder, key, groups):
@@ -41,7 +43,7 @@ def test_backlog_stream_matches_batch_after_restart(spark):
     run()
     land_in_parts(spark, feed, src, "fetch_id", [[11], [5, 40], [30]])
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out + "/kpis").select(*BR.KPI_COLUMNS).collect())
+    got = sorted(tuple(r) for r in published(spark, out, "kpis").select(*BR.KPI_COLUMNS).collect())
     want = sorted(tuple(r) for r in BR.backlog_kpis(spark, area.base).collect())
     assert got == want
 
@@ -118,6 +120,22 @@ def test_replayed_batches_change_nothing(spark):
     assert run() == first == sorted(tuple(r) for r in BI.intraday_hourly(spark, area.base).collect())
 
 
+def test_backlog_stream_forgets_orders_that_are_no_longer_open(spark):
+    area = build_area(spark)
+    dispatch_everything(spark, area, 2)
+    feed = spark.read.schema(ORDER_FEED_SCHEMA).parquet(area.base + "/order_feed.parquet")
+    src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp") + "/order_feed"
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    land_in_parts(spark, feed, src, "fetch_id", [[30], [90]])
+    stream = spark.readStream.schema(ORDER_FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    fetch_log = spark.read.schema(FETCH_LOG_SCHEMA).parquet(area.base + "/fetch_log.parquet")
+    stages = spark.read.parquet(area.base + "/status_stages.parquet")
+    BS.start_backlog_stream(spark, stream, fetch_log, stages, out, out + "/_ck", {"availableNow": True}).awaitTermination()
+    (kpis,) = published(spark, out, "kpis").collect()
+    assert (kpis.site_id, kpis.open_orders, kpis.open_pieces) == (2, 0, 0)
+    assert published(spark, out, "open_orders").count() == 0
+
+
 def test_backlog_stream_replay_changes_nothing(spark):
     area = build_area(spark)
     feed = spark.read.schema(ORDER_FEED_SCHEMA).parquet(area.base + "/order_feed.parquet")
@@ -130,7 +148,7 @@ def test_backlog_stream_replay_changes_nothing(spark):
     def run():
         stream = spark.readStream.schema(ORDER_FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
         BS.start_backlog_stream(spark, stream, fetch_log, stages, out, out + "/_ck", {"availableNow": True}).awaitTermination()
-        return sorted(tuple(r) for r in spark.read.parquet(out + "/kpis").select(*BR.KPI_COLUMNS).collect())
+        return sorted(tuple(r) for r in published(spark, out, "kpis").select(*BR.KPI_COLUMNS).collect())
 
     first = run()
     replay_last_batch(out + "/_ck")
