@@ -26,8 +26,10 @@ from orderpulse.llm.vector_copies import linked_groups
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 21, 6
 SIGNED_TEXTS = 250
-# Texts compared in one task; candidates beyond that are compared in pairs of such groups.
+# Texts compared in one task; larger groups of candidates are cut in parts.
 COMPARED_TEXTS = 500
+# Texts of a large group that are in each of its parts.
+SHARED_TEXTS = 16
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -108,6 +110,72 @@ def linked_texts(column: pa.Array, similarity: float) -> np.ndarray:
     return linked
 
 
+def _shared_tasks(sized: DataFrame) -> DataFrame:
+    """The first comparisons of candidates (``id``, ``component``, ``count``), as ``id`` and ``task``.
+
+    Small groups share a task. Large ones are cut in parts that have a few texts
+    in common, so the parts of a group of real copies are linked through these.
+    """
+    packs = sized.count() // COMPARED_TEXTS + 1
+    parts = F.ceil(F.col("count") / COMPARED_TEXTS)
+    shared = F.pmod(F.xxhash64("id", F.lit("shared")), F.col("count")) < SHARED_TEXTS
+    own = F.pmod(F.xxhash64("id"), parts)
+    part = F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own)))
+    large = sized.filter(F.col("count") > COMPARED_TEXTS).withColumn("part", part).select(
+        "id", F.concat_ws(":", "component", "part").alias("task"))
+    small = sized.filter(F.col("count") <= COMPARED_TEXTS).select(
+        "id", F.concat(F.lit("pack:"), F.pmod(F.xxhash64("component"), F.lit(packs))).alias("task"))
+    return large.union(small)
+
+
+def _unjoined_tasks(sized: DataFrame, classes: DataFrame) -> DataFrame:
+    """The comparisons left in large groups: those between texts of different ``classes``, as ``id`` and ``task``.
+
+    Each large class has blocks of its own, which never meet each other; small
+    classes share blocks. The largest class of a group only meets the others, so
+    the work grows with what is not linked yet, not with the square of a group.
+    """
+    half = COMPARED_TEXTS // 2
+    large = sized.filter(F.col("count") > COMPARED_TEXTS).select("id", F.col("component").alias("group"))
+    known = classes.select("node", F.col("component").alias("class"))
+    members = staged(large.join(known, F.col("id") == F.col("node"), "left").select(
+        "id", "group", F.coalesce("class", "id").alias("class")), "members")
+    by_class = members.groupBy("group", "class").agg(F.count("*").alias("n"))
+    by_group = by_class.groupBy("group").agg(
+        F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"),
+        F.sum(F.when(F.col("n") <= half, F.col("n")).otherwise(0)).alias("pooled")).filter("classes > 1")
+    # A block's owner is the large class that it belongs to, null if small classes share it.
+    owner = F.when(F.col("n") > half, F.col("class"))
+    turn = F.pmod(F.xxhash64("id"), F.ceil(F.when(F.col("n") > half, F.col("n")).otherwise(F.col("pooled")) / half))
+    dealt = staged(members.join(by_class, ["group", "class"]).join(by_group, "group").select(
+        "id", "group", "main", owner.alias("owner"), F.concat_ws(":", owner, F.lit("block"), turn).alias("block")), "dealt")
+    blocks = dealt.select("group", "main", "owner", "block").distinct()
+    others = blocks.filter(~F.col("owner").eqNullSafe(F.col("main"))).select(
+        "group", F.col("owner").alias("other_owner"), F.col("block").alias("other"))
+    once = (F.col("owner").eqNullSafe(F.col("main"))) | (F.col("other") <= F.col("block"))
+    same = F.coalesce(F.col("owner") == F.col("other_owner"), F.lit(False))
+    meetings = blocks.join(others, "group").filter(once & ~same).select(
+        "group", F.concat_ws(":", "group", "other", "block").alias("task"),
+        F.explode(F.array_distinct(F.array("other", "block"))).alias("block"))
+    return staged(dealt.select("id", "group", "block").join(meetings, ["group", "block"]).select("id", "task"), "unjoined")
+
+
+def _links(rows: DataFrame, tasks: DataFrame, similarity: float) -> DataFrame:
+    """``id`` and ``root`` of the texts that are linked within a task; together they connect what the links connect."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        own_ids = table["id"].to_numpy()
+        linked = linked_texts(table["text"], similarity)
+        found, _ = linked_groups(linked, own_ids, own_ids)
+        some = linked.any(axis=1)
+        return pa.table({"id": own_ids[some], "root": found[some]})
+
+    # Enough partitions for the comparing, which takes longer than the few bytes suggest.
+    partitions = tasks.count() // COMPARED_TEXTS + 1
+    texts = rows.join(tasks, "id").select("id", "text", "task")
+    return texts.repartition(partitions, "task").groupBy("task").applyInArrow(compare, "id bigint, root bigint")
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, its ``class_id`` and whether it is ``kept``.
 
@@ -144,30 +212,13 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
     leads = distinct.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last")
     candidates = staged(components(distinct.join(leads, "band").select("id", "lead")), "candidates")
 
-    # Small groups share a task, large ones are cut in parts that meet pair by pair.
     sizes = candidates.groupBy("component").count()
-    packs = candidates.count() // COMPARED_TEXTS + 1
-    parts = (F.col("count") / (COMPARED_TEXTS // 2)).cast("long")
-    sized = candidates.join(sizes, "component").withColumn(
-        "parts", F.when(F.col("count") > COMPARED_TEXTS, parts).otherwise(1))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
-                        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    group = F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(packs)))
-    tasks = sized.select(F.col("node").alias("id"), group.alias("group"), F.explode(meets).alias("pair"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, roots = [], []
-        own_ids = table["id"].to_numpy()
-        linked = linked_texts(table["text"], similarity)
-        found, _ = linked_groups(linked, own_ids, own_ids)
-        some = linked.any(axis=1)
-        return pa.table({"id": own_ids[some], "root": found[some]})
-
-    texts = rows.join(tasks, "id").select("id", "text", "group", "pair.i", "pair.j")
-    # Enough partitions for the comparing, which takes longer than the few bytes suggest.
-    links = texts.repartition(packs, "group", "i", "j").groupBy("group", "i", "j").applyInArrow(compare, "id bigint, root bigint")
+    sized = staged(candidates.join(sizes, "component").select(F.col("node").alias("id"), "component", "count"), "sized")
+    links = staged(_links(rows, _shared_tasks(sized), similarity), "links")
     classes = components(links)
+    apart = _unjoined_tasks(sized, classes)
+    if not apart.isEmpty():
+        classes = components(links.union(_links(rows, apart, similarity)))
     classed = equal.join(classes, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias("member"), F.coalesce("component", "first").alias("class"))
     every = rows.select("id").distinct().join(classed, F.col("id") == F.col("member"), "left")
