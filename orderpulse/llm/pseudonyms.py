@@ -28,6 +28,14 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 
+# How card numbers are printed. They are looked for at every group of digits, as other numbers may stand next to them.
+CARD_FORMS = (
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}",
+    r"\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})",
+)
+GROUP_START = r"(?:(?<![\w-])|(?<=\d[ -]))"
+GROUP_END = r"(?:(?![\w-])|(?=[ -]\d))"
+
 # Dates are permuted within a hundred years of 75 * 487 days, counted from the start of 1950.
 CENTURY = (75, 487)
 FIRST_DAY = "1950-01-01"
@@ -154,6 +162,13 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(valid, F.struct(F.lit(None).cast("string").alias("kind"), value.alias("text")))
 
 
+def _card_pattern(text: Column) -> Column:
+    """A pattern of the valid card numbers that are printed in ``text``; null if there are none."""
+    printed = F.concat(*(F.regexp_extract_all(text, F.lit(f"{GROUP_START}(?=({form}){GROUP_END})"), F.lit(1)) for form in CARD_FORMS))
+    valid = F.array_join(F.filter(printed, lambda v: _luhn_sum(F.regexp_replace(v, r"\D", ""), 1) % 10 == 0), "|")
+    return F.concat(F.lit(f"{GROUP_START}(?:"), F.nullif(valid, F.lit("")), F.lit(f"){GROUP_END}"))
+
+
 def _count(kinds: Column, kind: str) -> Column:
     return F.size(F.filter(kinds, lambda k: k == kind)).cast("long")
 
@@ -167,9 +182,15 @@ def pseudonymize(docs: DataFrame, secret: str, key: str = "doc_id", text: str =
     """
     rows = docs.select(docs[key].alias("k"), docs[text].alias("t"))
     may_have = F.col("t").rlike("[0-9@]")
-    found = rows.withColumn("found", F.when(may_have, F.transform(
-        F.regexp_extract_all("t", F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, secret))))
-    between = F.when(F.size("found") > 0, F.split("t", ANY, -1))
+    # Card numbers cut the text in parts, so no other value takes in some of their digits.
+    cut = rows.withColumn("cards", F.when(may_have, _card_pattern(F.col("t")))).select(
+        "k", "t", F.when(may_have, F.coalesce(F.split("t", F.col("cards"), -1), F.array("t"))).alias("parts"),
+        F.coalesce(F.regexp_extract_all("t", F.col("cards"), F.lit(0)), F.array().cast("array<string>")).alias("cards"))
+    values = F.flatten(F.zip_with(
+        F.transform("parts", lambda part: F.regexp_extract_all(part, F.lit(ANY), F.lit(0))), F.col("cards"),
+        lambda others, card: F.concat(others, F.array_compact(F.array(card)))))
+    found = cut.withColumn("found", F.transform(values, lambda v: pseudonym(v, secret)))
+    between = F.when(F.size("found") > 0, F.flatten(F.transform("parts", lambda part: F.split(part, ANY, -1))))
     # The text between the values, each piece followed by the value's pseudonym.
     joined = F.array_join(F.zip_with(
         between, F.transform("found", lambda f: f["text"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
