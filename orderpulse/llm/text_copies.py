@@ -227,9 +227,20 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
 
 
 def without_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that `near_copies` keeps, all columns unchanged."""
-    copies = near_copies(docs, similarity, key, text).filter("not kept").select(F.col(key).alias("copy"))
-    return docs.join(copies, docs[key] == copies["copy"], "left_anti")
+    """One row of each class of near copies in ``docs``, all columns unchanged.
+
+    Rows are compared as such, also if they repeat a key or have none. The one
+    with the smallest key stays. Null texts and texts without a word all stay.
+    """
+    # Written once, as the numbers may differ each time they are drawn.
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[c] for c in docs.columns)).alias("doc")), "rows")
+    fields = rows.select("row", F.col("doc")[key].alias("key"), F.col("doc")[text].alias("text"))
+    classes = staged(near_copies(fields, similarity, "row", "text").select(F.col("row").alias("member"), "class_id"), "classes")
+    shared = classes.groupBy("class_id").count().filter("count > 1").select("class_id")
+    members = classes.join(shared, "class_id").join(fields.select("row", "key"), F.col("member") == F.col("row"))
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"].alias("first"))
+    copies = members.join(first, "class_id").filter("row <> first").select(F.col("row").alias("copy"))
+    return rows.join(copies, F.col("row") == F.col("copy"), "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:
