@@ -184,8 +184,11 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has a language, all columns unchanged.
 
-    Rejects texts for which `LanguageModel.predict` says ``und``.
+    Rejects texts for which `LanguageModel.predict` says ``und``. A model that
+    has learned no language cannot reject any, so every text with a letter stays.
     """
+    if not model.languages:
+        return docs.filter(docs[text].rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text)
 
