@@ -1,7 +1,8 @@
 """From raw documents to token ids of a training corpus, one table after another.
 
 Each stage takes the documents that the one before kept and returns those it
-keeps, with the same columns; the last one returns their tokens.
+keeps, with the same columns; source mixing adds their places in the mix, and
+the last stage returns their tokens sorted by these places.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out with their sources interleaved at target weights."""
-    return mixing.in_mixed_order(docs)
+    """Give every document its place in a mix of the sources at target weights."""
+    return mixing.with_places(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, and its text decoded from them."""
-    return bpe.encode_texts(docs)
+    """The token ids of every document and its text decoded from them, in mixed order and with source and place."""
+    return bpe.encode_texts(mixing.sorted_by_place(docs), carried=["source", *mixing.PLACE])
 
 
 STAGES = [

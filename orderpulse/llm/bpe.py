@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -185,11 +185,13 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None,
+                 carried: Sequence[str] = ()) -> DataFrame:
     """``key``, the token ``ids`` of the whole text and the text ``decoded`` from them, for every row.
 
     Null and empty texts give no ids and an empty decoded text. Repeated rows
-    are encoded each; other columns are not read.
+    are encoded each, in the order they have. The columns ``carried`` are
+    returned as they are; others are not read.
     """
     path = vocabulary or tokenizer_file("word_bpe_49k.json")
 
@@ -202,11 +204,12 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", vocab
                 flat = np.fromiter(chain.from_iterable(encoded), np.int32, ends[-1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                     pa.array(map(encoder.decode, encoded), pa.string())],
-                    names=[key, "ids", "decoded"])
+                     pa.array(map(encoder.decode, encoded), pa.string()), *part.columns[2:]],
+                    names=[key, "ids", "decoded", *carried])
 
-    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, decoded string"
-    return docs.select(docs[key], docs[text].cast("string")).mapInArrow(encode, schema)
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, decoded string" + "".join(
+        f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return docs.select(docs[key], docs[text].cast("string"), *(docs[c] for c in carried)).mapInArrow(encode, schema)
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

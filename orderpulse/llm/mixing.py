@@ -20,6 +20,8 @@ CYCLE = 1000
 BLOCK_CHARS = 100_000
 TEMPERATURE = 0.5
 ROWS_PER_RANGE = 20_000
+# Columns that hold the place of a row in the mix.
+PLACE = ("mix_slot", "mix_offset")
 
 
 def temperature_weights(docs: DataFrame, source: str = "source", text: str = "text",
@@ -135,18 +137,33 @@ def mix_sources(
     )
 
 
-def in_mixed_order(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """All rows and columns of ``docs``, laid out in mixed order over the partitions.
+def with_places(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """All rows and columns of ``docs`` and their places, as ``mix_slot`` and ``mix_offset``.
 
-    Reading the written files in order gives the sources at their target
-    weights. Rows with a null key come last.
+    Sorted by both, the sources are at their target weights. Rows with a null
+    key have no place.
     """
     place = mix_sources(docs, key=key, **options).groupBy(F.col(key).alias("k")).agg(
         F.min(F.struct("slot", "offset")).alias("place"))
     rows = docs.select(docs[key].alias("k"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     placed = rows.join(place, "k", "left")
-    order = [F.col("place.slot").asc_nulls_last(), F.col("place.offset").asc_nulls_last()]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
+    return placed.select("row.*", *(F.col("place")[p].alias(c) for p, c in zip(("slot", "offset"), PLACE)))
+
+
+def sorted_by_place(placed: DataFrame) -> DataFrame:
+    """Rows that `with_places` returns, sorted over the partitions; those without a place come last."""
+    order = [F.col(c).asc_nulls_last() for c in PLACE]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def in_mixed_order(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """All rows and columns of ``docs``, laid out in mixed order over the partitions.
+
+    Readers that keep the order of files and rows get the sources at their
+    target weights; for others keep the places of `with_places`. Rows with a
+    null key come last.
+    """
+    return sorted_by_place(with_places(docs, key, **options)).drop(*PLACE)
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
