@@ -3,8 +3,9 @@
 Three patterns find assignments to a password-like name, access keys and long
 hexadecimal strings. A token-efficiency test adds what has no known shape:
 ordinary words, names and paths take one token for several characters, while a
-random string takes one token for one or two. Digests, UUIDs and plain numbers
-are also hard to tokenize but are no secrets, so they are left out.
+random string takes one token for one or two. Words around a random string
+would hide it, so the parts of paths and names are tested too. Digests, UUIDs and
+plain numbers are also hard to tokenize but are no secrets, so they are left out.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ MIN_VALUE = 6
 MIN_ACCESS = 20
 
 # Candidates of the token-efficiency test.
-OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_OPAQUE = 20
+OPAQUE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_OPAQUE},}}")
+# Parts of a candidate that are tested on their own, in turn: values, steps of a path, words of a name.
+PARTS = tuple(map(re.compile, (r"[^=]+", r"[^=/]+", r"[^=/_-]+")))
 UUID = re.compile(r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}")
 HEXADECIMAL = re.compile(r"[0-9a-fA-F]+")
 # Lengths in hexadecimal digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
@@ -78,15 +82,23 @@ def _is_opaque(value: str) -> bool:
 
 
 def random_spans(text: str, taken: list[Span], encoding: tiktoken.Encoding, max_ratio: float) -> list[Span]:
-    """Spans of hard-to-tokenize strings that touch none of the ``taken`` spans."""
-    spans = []
-    for m in OPAQUE.finditer(text):
-        start, end, value = m.start(), m.end(), m[0]
+    """Spans of hard-to-tokenize strings, or else of such parts of them, that touch none of the ``taken`` spans."""
+
+    def is_random(start: int, end: int) -> bool:
+        value = text[start:end]
         if not _is_opaque(value) or any(s < end and start < e for s, _, e in taken):
-            continue
-        if len(value) < max_ratio * len(encoding.encode_ordinary(value)):
-            spans.append((start, 3, end))
-    return spans
+            return False
+        return len(value) < max_ratio * len(encoding.encode_ordinary(value))
+
+    def search(start: int, end: int, parts: tuple[re.Pattern, ...], tested: bool = False) -> Iterator[Span]:
+        if not tested and is_random(start, end):
+            yield start, 3, end
+        elif parts:
+            for p in parts[0].finditer(text, start, end):
+                if p.end() - p.start() >= MIN_OPAQUE:
+                    yield from search(*p.span(), parts[1:], p.span() == (start, end))
+
+    return [span for m in OPAQUE.finditer(text) for span in search(*m.span(), PARTS)]
 
 
 def _listed(spans: list[Span]) -> str:
