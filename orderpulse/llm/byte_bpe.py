@@ -12,7 +12,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The same for ASCII text, written for the faster engine.
 ASCII_PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]++| ?[0-9]++| ?[^ \t\n\r\f\vA-Za-z0-9]++"
                  r"|[ \t\n\r\f\v]+(?![^ \t\n\r\f\v])|[ \t\n\r\f\v]+")
-CACHED_PIECES = 150_000
-ENCODED_ROWS = 200
+CACHED_PIECES = 400_000
+ENCODED_ROWS = 500
 # Cells of a matrix of symbols, and the length in bytes from which a piece is merged on its own.
 MATRIX_CELLS = 1 << 17
 LONG_PIECE = 1024
@@ -95,9 +95,11 @@ class PairTable:
             symbols[each, at] = best
             symbols = symbols[np.arange(width) != at[:, None] + 1].reshape(-1, width - 1)
             ranks = ranks[np.arange(width - 1) != at[:, None]].reshape(-1, width - 2)
-            for start in (at - 1, at):
-                some = np.flatnonzero((start >= 0) & (start < width - 2))
-                ranks[some, start[some]] = self.ranks(symbols[some, start[some]], symbols[some, start[some] + 1])
+            # The new symbol is in two pairs, unless it is the first or last one.
+            row_of, start = np.tile(each, 2), np.concatenate([at - 1, at])
+            inside = (start >= 0) & (start < width - 2)
+            row_of, start = row_of[inside], start[inside]
+            ranks[row_of, start] = self.ranks(symbols[row_of, start], symbols[row_of, start + 1])
 
     def merge_long(self, symbols: np.ndarray) -> np.ndarray:
         """One row after all its merges, for very long rows.
@@ -125,6 +127,15 @@ class PairTable:
         return symbols
 
 
+def gathered(store: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``store`` that ``codes`` name, one after another, and where each ends; part i begins at ``starts[i]``."""
+    sizes = starts[codes + 1] - starts[codes]
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts[codes] - ends + sizes, sizes)
+    at += np.arange(len(at))
+    return store[at], ends
+
+
 class ByteEncoder:
     """Encodes texts with a file of ranks, each distinct piece once."""
 
@@ -132,49 +143,73 @@ class ByteEncoder:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pairs = PairTable(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.pattern, self.ascii_pattern = regex.compile(PATTERN), re.compile(ASCII_PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = [by_rank.get(rank, b"") for rank in range(self.pairs.none)]
+        self._token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self._token_starts = np.cumsum([0, *map(len, self.tokens)])
+        self._forget()
+
+    def _forget(self) -> None:
+        # The number of each piece, and the ids of all pieces one after another. A piece that is a token stays one.
+        self._known = {token.decode("utf-8", "replace"): rank for rank, token in enumerate(self.tokens)}
+        self._known = {piece: rank for piece, rank in self._known.items() if self.ranks.get(piece.encode()) == rank}
+        self._ids, self._starts = np.arange(len(self.tokens), dtype=np.int32), np.arange(len(self.tokens) + 1)
+
+    def _store(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._known.update(zip(pieces, count(len(self._starts) - 1)))
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
+        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
 
     def _learn(self, pieces: list[str]) -> None:
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces:
-            data = piece.encode("utf-8")
-            whole = self.ranks.get(data)
-            if whole is not None:
-                self.known[piece] = (whole,)
-            elif len(data) >= LONG_PIECE:
-                merged = self.pairs.merge_long(self.of_byte[np.frombuffer(data, np.uint8)])
-                self.known[piece] = tuple(merged.tolist())
-            else:
-                # Widths grow by about a quarter, so little of a matrix is padding.
-                step = 1 << max(0, len(data).bit_length() - 3)
-                by_width.setdefault(-(-len(data) // step) * step, []).append((piece, data))
-        for width, group in by_width.items():
-            rows = MATRIX_CELLS // width
-            for start in range(0, len(group), rows):
-                part = group[start : start + rows]
-                raw = np.frombuffer(b"".join(data.ljust(width, b"\0") for _, data in part), np.uint8).reshape(-1, width)
-                sizes = np.fromiter((len(data) for _, data in part), np.int64, len(part))
-                merged = self.pairs.merge(np.where(np.arange(width) < sizes[:, None], self.of_byte[raw], -1))
-                for (piece, _), row in zip(part, merged.tolist()):
-                    self.known[piece] = tuple(s for s in row if s >= 0)
-
-    def encode(self, texts: Sequence[str | None]) -> list[list[int]]:
-        """Ids of each whole text; strings of special tokens count as ordinary text."""
+        """Merge pieces that are no tokens themselves, those of about one length together."""
+        data = list(map(str.encode, pieces))
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        order = np.argsort(sizes, kind="stable")
+        sizes = sizes[order]
+        symbols = self.of_byte[np.frombuffer(b"".join([data[i] for i in order]), np.uint8)]
+        pieces = [pieces[i] for i in order]
+        starts = np.append(0, np.cumsum(sizes))
+        start = 0
+        while start < len(pieces) and sizes[start] < LONG_PIECE:
+            # Widths grow by about a quarter, so little of a matrix is padding.
+            step = 1 << max(0, int(sizes[start]).bit_length() - 3)
+            width = -(-int(sizes[start]) // step) * step
+            stop = min(int(np.searchsorted(sizes, width, "right")), start + MATRIX_CELLS // width)
+            rows = np.full((stop - start, width), -1, np.int64)
+            rows[np.arange(width) < sizes[start:stop, None]] = symbols[starts[start] : starts[stop]]
+            merged = self.pairs.merge(rows)
+            left = merged >= 0
+            self._store(pieces[start:stop], merged[left], left.sum(axis=1))
+            start = stop
+        for i in range(start, len(pieces)):
+            merged = self.pairs.merge_long(symbols[starts[i] : starts[i + 1]])
+            self._store([pieces[i]], merged, np.array([len(merged)]))
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after another, and where each text ends among them.
+
+        Strings of special tokens count as ordinary text.
+        """
         split = [(self.ascii_pattern if t.isascii() else self.pattern).findall(t) if t else [] for t in texts]
-        if len(self.known) >= CACHED_PIECES:
-            self.known.clear()
-        new = set(chain.from_iterable(split)).difference(self.known)
+        if len(self._known) >= CACHED_PIECES:
+            self._forget()
+        new = set(chain.from_iterable(split)).difference(self._known)
         if new:
             self._learn(list(new))
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        pieces = np.cumsum([0, *map(len, split)])
+        codes = np.fromiter(map(self._known.__getitem__, chain.from_iterable(split)), np.int64, pieces[-1])
+        ids, ends = gathered(self._ids, self._starts, codes)
+        return ids, np.append(0, ends)[pieces[1:]]
 
-    def decode(self, ids: Sequence[int]) -> bytes:
-        """The bytes of the tokens, one after another."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of the tokens, for texts as `encode` returns them."""
+        data, token_ends = gathered(self._token_bytes, self._token_starts, ids)
+        offsets = np.append(0, token_ends)[np.append(0, ends)]
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -194,12 +229,10 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", ranks
         encoder = _encoder(path)
         for batch in batches:
             for part in arrow_batches(batch, ENCODED_ROWS):
-                encoded = encoder.encode(part.column(1).to_pylist())
-                ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(encoded), np.int32, ends[-1])
+                ids, ends = encoder.encode(part.column(1).to_pylist())
+                listed = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                     pa.array(map(encoder.decode, encoded), pa.binary())], names=[key, "ids", "decoded"])
+                    [part.column(0), listed, encoder.decode(ids, ends)], names=[key, "ids", "decoded"])
 
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, decoded binary"
     return docs.select(docs[key], docs[text].cast("string")).mapInArrow(encode, schema)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderpulse.llm.filters import BitFilter, bits_for
 from orderpulse.llm.shingles import mixed, text_bytes
 from orderpulse.llm.tables import corpus_table, release, staged
 
@@ -30,13 +31,12 @@ UNKNOWN_LANGUAGE = "und"
 # Text bytes, or occurrences, that a task handles at a time.
 PART_BYTES = 4_000_000
 PART_OCCURRENCES = 500_000
-# The filter of frequent phrases has 32 bits for each of them, but never more than 16 MB.
-BITS_PER_PHRASE = 32
-MAX_FILTER_BITS = 1 << 27
 RANKED_APART = 20_000
 
 RELATION = "lang string, places array<int>, phrases array<string>"
-COUNTS = "lang string, phrase string, occurrences bigint"
+# Phrases of one language with equal counts travel together, in so many buckets for each shuffle partition.
+PACKED = "bucket int, lang string, occurrences bigint, phrases string"
+BUCKETS_PER_PARTITION = 16
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -100,10 +100,20 @@ class Groups:
             self.codes.insert(0, pa.array(distinct % width))
             distinct = distinct // width
         self.languages = named.dictionary.take(pa.array(distinct))
-
-    def counted(self, phrases: pa.Array) -> pa.RecordBatch:
+        self._language = distinct
+
+    def packed(self, phrases: pa.Array, buckets: int) -> pa.RecordBatch:
+        """The phrase of each group and its occurrences, packed by bucket, language and count."""
+        bucket = (_hashes(phrases) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((bucket, self.occurrences, self._language))
+        keys = np.stack([bucket, self.occurrences, self._language])[:, order]
+        first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[: len(order)])
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.append(first, len(order)).astype(np.int32)), phrases.take(pa.array(order)).cast(pa.string()))
+        at = order[first]
         return pa.RecordBatch.from_arrays(
-            [self.languages, phrases.cast(pa.string()), pa.array(self.occurrences)], names=["lang", "phrase", "occurrences"])
+            [pa.array(bucket[at]), self.languages.take(pa.array(at)), pa.array(self.occurrences[at]), pc.binary_join(lists, "\n")],
+            names=["bucket", "lang", "occurrences", "phrases"])
 
 
 def joined(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Groups, pa.Array]:
@@ -146,43 +156,40 @@ def _filter_bits(languages: pa.Array, phrases: pa.Array, bits: int) -> np.ndarra
     named = languages.dictionary_encode()
     salted = _hashes(pc.binary_join_element_wise(named.dictionary, "", " ")) if len(named.dictionary) else np.zeros(0, np.uint64)
     hashed = mixed(_hashes(phrases) ^ salted[named.indices.to_numpy()])
-    return np.stack([hashed & np.uint64(bits - 1), (hashed >> np.uint64(32)) & np.uint64(bits - 1)])
+    return np.stack([hashed & np.uint64(bits - 1), (hashed >> np.uint64(32)) & np.uint64(bits - 1)]).astype(np.int64)
 
 
 class FrequentFilter:
-    """A bitmap that tells frequent phrases from nearly all others, of bounded size for any number of phrases.
-
-    It never rejects a frequent phrase. One that it lets through wrongly costs
-    some work and is dropped by its count later.
-    """
+    """Tells the phrases of the table ``frequent`` from nearly all others; those that pass wrongly fail by their count later."""
 
     def __init__(self, frequent: DataFrame):
-        wanted = max(frequent.count() * BITS_PER_PHRASE, 1024)
-        bits = self.bits = min(1 << (wanted - 1).bit_length(), MAX_FILTER_BITS)
+        bits = self._bits = bits_for(frequent.count())
 
         def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = _filter_bits(batch.column("lang"), batch.column("phrase"), bits).reshape(-1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["bit"])
+                found = _filter_bits(batch.column("lang"), batch.column("phrase"), bits)
+                yield pa.RecordBatch.from_arrays([pa.array(found.reshape(-1))], names=["bit"])
 
-        byte = F.shiftright("bit", 3).alias("byte")
-        mask = F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).cast("int").alias("mask")
-        filled = frequent.select("lang", "phrase").mapInArrow(numbers, "bit bigint").groupBy(byte).agg(mask).toArrow()
-        bitmap = np.zeros(bits // 8, np.uint8)
-        bitmap[filled["byte"].to_numpy()] = filled["mask"].to_numpy()
-        self._shared = frequent.sparkSession.sparkContext.broadcast(bitmap)
+        self._filter = BitFilter(frequent.select("lang", "phrase").mapInArrow(numbers, "bit bigint"), bits)
 
     def passes(self, languages: pa.Array, phrases: pa.Array) -> np.ndarray:
-        number = _filter_bits(languages, phrases, self.bits)
-        return ((self._shared.value[number >> np.uint64(3)] >> (number & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+        return self._filter.holds(*_filter_bits(languages, phrases, self._bits))
+
+
+def _buckets(table: DataFrame) -> int:
+    return BUCKETS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences"))
+def _summed(packed: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``occurrences`` over all packed counts, after one shuffle by bucket."""
+    phrase = F.explode(F.split("phrases", "\n")).alias("phrase")
+    counts = packed.repartition("bucket").select("bucket", "lang", "occurrences", phrase)
+    return counts.groupBy("bucket", "lang", "phrase").agg(F.sum("occurrences").alias("occurrences")).drop("bucket")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` and ``occurrences`` of every word of ``texts`` (``lang``, ``text``)."""
+    buckets = _buckets(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,9 +197,9 @@ def count_words(texts: DataFrame) -> DataFrame:
                 words, _, counts = word_occurrences(part.column("text"))
                 named = words.dictionary_encode()
                 groups = Groups(part.column("lang"), counts, named.indices.to_numpy())
-                yield groups.counted(named.dictionary.take(groups.codes[0]))
+                yield groups.packed(named.dictionary.take(groups.codes[0]), buckets)
 
-    return _summed(texts.mapInArrow(count, COUNTS))
+    return _summed(texts.mapInArrow(count, PACKED))
 
 
 def word_relation(texts: DataFrame, frequent: FrequentFilter) -> DataFrame:
@@ -215,14 +222,15 @@ def word_relation(texts: DataFrame, frequent: FrequentFilter) -> DataFrame:
 
 def count_longer(relation: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` and ``occurrences`` of the phrases one word longer than those of ``relation``."""
+    buckets = _buckets(relation)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _parts(batch, np.cumsum(pc.list_value_length(batch.column("places"))), PART_OCCURRENCES):
                 _, _, groups, longer = joined(part)
-                yield groups.counted(longer)
+                yield groups.packed(longer, buckets)
 
-    return _summed(relation.mapInArrow(count, COUNTS))
+    return _summed(relation.mapInArrow(count, PACKED))
 
 
 def longer_relation(relation: DataFrame, frequent: FrequentFilter) -> DataFrame:

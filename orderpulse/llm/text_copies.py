@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.components import components
-from orderpulse.llm.shingles import FINGERPRINT_BITS, mixed, weighted_shingles
+from orderpulse.llm.filters import maybe_listed
+from orderpulse.llm.shingles import FINGERPRINT_BITS, MAX_TEXTS, mixed, weighted_shingles
 from orderpulse.llm.tables import arrow_batches, corpus_table, staged
 from orderpulse.llm.vector_copies import linked_groups
 
@@ -80,7 +81,12 @@ def _band_hashes(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def linked_texts(column: pa.Array, similarity: float) -> np.ndarray:
-    """0/1 matrix of the texts whose bags of shingles have at least this weighted Jaccard similarity."""
+    """0/1 matrix of the texts whose bags of shingles have at least this weighted Jaccard similarity.
+
+    Takes fewer than ``MAX_TEXTS`` texts, as their number shares a word with the fingerprint.
+    """
+    if len(column) >= MAX_TEXTS:
+        raise ValueError(f"{len(column)} texts to compare at once; at most {MAX_TEXTS - 1} can be")
     text, shingle, count = weighted_shingles(column)
     texts = len(column)
     sizes = np.bincount(text, count, texts)
@@ -111,7 +117,7 @@ def linked_texts(column: pa.Array, similarity: float) -> np.ndarray:
 
 
 def _shared_tasks(sized: DataFrame) -> DataFrame:
-    """The first comparisons of candidates (``id``, ``component``, ``count``), as ``id`` and ``task``.
+    """The first comparisons of candidates (``id``, ``component``, ``count``), as ``id``, ``task`` and ``group``.
 
     Small groups share a task. Large ones are cut in parts that have a few texts
     in common, so the parts of a group of real copies are linked through these.
@@ -122,14 +128,15 @@ def _shared_tasks(sized: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), parts)
     part = F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own)))
     large = sized.filter(F.col("count") > COMPARED_TEXTS).withColumn("part", part).select(
-        "id", F.concat_ws(":", "component", "part").alias("task"))
+        "id", F.concat_ws(":", "component", "part").alias("task"), F.col("component").alias("group"))
     small = sized.filter(F.col("count") <= COMPARED_TEXTS).select(
-        "id", F.concat(F.lit("pack:"), F.pmod(F.xxhash64("component"), F.lit(packs))).alias("task"))
+        "id", F.concat(F.lit("pack:"), F.pmod(F.xxhash64("component"), F.lit(packs))).alias("task"),
+        F.col("component").alias("group"))
     return large.union(small)
 
 
 def _unjoined_tasks(sized: DataFrame, classes: DataFrame) -> DataFrame:
-    """The comparisons left in large groups: those between texts of different ``classes``, as ``id`` and ``task``.
+    """The comparisons left in large groups: those between texts of different ``classes``, as ``id``, ``task`` and ``group``.
 
     Each large class has blocks of its own, which never meet each other; small
     classes share blocks. The largest class of a group only meets the others, so
@@ -157,22 +164,39 @@ def _unjoined_tasks(sized: DataFrame, classes: DataFrame) -> DataFrame:
     meetings = blocks.join(others, "group").filter(once & ~same).select(
         "group", F.concat_ws(":", "group", "other", "block").alias("task"),
         F.explode(F.array_distinct(F.array("other", "block"))).alias("block"))
-    return staged(dealt.select("id", "group", "block").join(meetings, ["group", "block"]).select("id", "task"), "unjoined")
+    return staged(dealt.select("id", "group", "block").join(meetings, ["group", "block"]).select("id", "task", "group"), "unjoined")
+
+
+def whole_groups(groups: np.ndarray, most: int) -> list[np.ndarray]:
+    """Rows with equal ``groups`` together, in parts of whole groups with up to ``most`` rows where groups allow it."""
+    order = np.argsort(groups, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(groups[order])) + 1, len(order))
+    parts, start = [], 0
+    while start < len(order):
+        stop = ends[max(np.searchsorted(ends, start + most, "right") - 1, np.searchsorted(ends, start, "right"))]
+        parts.append(order[start:stop])
+        start = stop
+    return parts
 
 
 def _links(rows: DataFrame, tasks: DataFrame, similarity: float) -> DataFrame:
     """``id`` and ``root`` of the texts that are linked within a task; together they connect what the links connect."""
 
     def compare(table: pa.Table) -> pa.Table:
-        own_ids = table["id"].to_numpy()
-        linked = linked_texts(table["text"], similarity)
-        found, _ = linked_groups(linked, own_ids, own_ids)
-        some = linked.any(axis=1)
-        return pa.table({"id": own_ids[some], "root": found[some]})
+        ids, roots = [], []
+        for part in whole_groups(table["group"].to_numpy(), COMPARED_TEXTS):
+            own_ids = table["id"].to_numpy()[part]
+            linked = linked_texts(table["text"].take(pa.array(part)), similarity)
+            some = linked.any(axis=1)
+            ids.append(own_ids[some])
+            roots.append(linked_groups(linked, own_ids, own_ids)[0][some])
+        return pa.table({"id": np.concatenate(ids), "root": np.concatenate(roots)})
 
     # Enough partitions for the comparing, which takes longer than the few bytes suggest.
     partitions = tasks.count() // COMPARED_TEXTS + 1
-    texts = rows.join(tasks, "id").select("id", "text", "task")
+    # Most texts have no candidate; they are left out before the shuffle.
+    compared = rows.filter(maybe_listed(tasks.select("id"))(F.col("id")))
+    texts = compared.join(tasks, "id").select("id", "text", "task", "group")
     return texts.repartition(partitions, "task").groupBy("task").applyInArrow(compare, "id bigint, root bigint")
 
 
@@ -239,8 +263,11 @@ def without_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "
     shared = classes.groupBy("class_id").count().filter("count > 1").select("class_id")
     members = classes.join(shared, "class_id").join(fields.select("row", "key"), F.col("member") == F.col("row"))
     first = members.groupBy("class_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"].alias("first"))
-    copies = members.join(first, "class_id").filter("row <> first").select(F.col("row").alias("copy"))
-    return rows.join(copies, F.col("row") == F.col("copy"), "left_anti").select("doc.*")
+    copies = staged(members.join(first, "class_id").filter("row <> first").select(F.col("row").alias("copy")), "copies")
+    # Only rows that may be copies are shuffled to be told apart.
+    suspect = maybe_listed(copies)(F.col("row"))
+    others = rows.filter(suspect).join(copies, F.col("row") == F.col("copy"), "left_anti")
+    return rows.filter(~suspect).union(others).select("doc.*")
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -36,9 +37,9 @@ def test_equals_the_library(name):
     texts = TEXTS + ["".join(rng.choices(letters, k=rng.randint(1, 400))) for _ in range(500)]
     texts += ["".join(rng.choices("etaoins", k=2500)) for _ in range(5)]
     encoder, library = B.ByteEncoder(tokenizer_file(name)), reference(name)
-    encoded = encoder.encode(texts)
-    assert encoded == [library.encode_ordinary(t or "") for t in texts]
-    assert [encoder.decode(ids) for ids in encoded] == [(t or "").encode() for t in texts]
+    ids, ends = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [library.encode_ordinary(t or "") for t in texts]
+    assert encoder.decode(ids, ends).to_pylist() == [(t or "").encode() for t in texts]
 
 
 def test_merging_long_pieces_equals_merging_rows():
