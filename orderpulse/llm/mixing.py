@@ -35,55 +35,65 @@ def temperature_weights(docs: DataFrame, source: str = "source", text: str = "te
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(size.cast("double"), temperature).alias("weight"))
 
 
+def source_shares(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
+    """``weights`` (``source``, ``weight``) with the ``cycle``'s length and each source's whole ``share`` of it.
+
+    Every source has one slot or more, so the cycle has at least two for each;
+    the rest is dealt in proportion and rounded by largest remainder. Sources
+    with equal shares are numbered by ``member``. One task sees all sources, but
+    only a few numbers of each.
+    """
+    every = Window.partitionBy()
+    listed = weights.withColumn("sources", F.count("*").over(every)).withColumn("total", F.sum("weight").over(every))
+    listed = listed.withColumn("cycle", F.greatest(F.lit(cycle), 2 * F.col("sources")))
+    listed = listed.withColumn("exact", F.col("weight") / F.col("total") * (F.col("cycle") - F.col("sources")))
+    listed = listed.withColumn("whole", F.floor("exact"))
+    left = F.col("cycle") - F.col("sources") - F.sum("whole").over(every)
+    by_weight = [F.desc("weight"), F.desc("source")]
+    turn = F.row_number().over(Window.orderBy(F.col("whole") - F.col("exact"), *by_weight))
+    share = F.col("whole") + 1 + (turn <= left).cast("bigint")
+    listed = listed.select("source", "cycle", "weight", share.alias("share"))
+    member = F.row_number().over(Window.partitionBy("share").orderBy(*by_weight)) - 1
+    return listed.withColumn("member", member)
+
+
 def cycle_schedule(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """For each source its whole ``share`` of a cycle and the ``slots`` its blocks take in it.
+    """For each source its ``share`` of a ``cycle`` and the ``slots`` its blocks take in it.
 
     ``weights`` has one row per source (``source``, ``weight``) with positive
-    weights; sources are a configured set of at most ``cycle``, as every source
-    gets one slot or more. Shares are rounded by largest remainder.
+    weights. Sources with equal shares have equal release times and deadlines
+    and take turns, so only the distinct shares compete for a slot; a cycle of
+    ``P`` slots has fewer than ``sqrt(2 * P)`` of them.
     """
-    entry = F.struct(F.col("weight"), F.col("source"))
-    listed = weights.agg(F.sort_array(F.collect_list(entry), asc=False).alias("sources"))
-    # One slot for each source, the rest in proportion: floor first, then the largest remainders.
-    total = F.aggregate("sources", F.lit(0.0), lambda a, s: a + s["weight"])
-    spare = F.lit(cycle) - F.size("sources")
-    listed = listed.withColumn(
-        "exact", F.transform("sources", lambda s: s["weight"] / total * spare)
-    ).withColumn("floors", F.transform("exact", lambda x: F.floor(x).cast("int")))
-    left = F.lit(cycle) - F.size("sources") - F.aggregate("floors", F.lit(0), lambda a, x: a + x)
-    order = F.sort_array(F.transform("exact", lambda x, i: F.struct((F.floor(x) - x).alias("r"), i.alias("i"))))
-    listed = listed.withColumn("favoured", F.transform(F.slice(order, 1, left), lambda r: r["i"])).withColumn(
-        "shares",
-        F.transform("floors", lambda x, i: x + 1 + F.array_contains("favoured", i).cast("int")),
-    )
+    shares = source_shares(weights, cycle)
+    sizes = shares.groupBy("cycle", "share").agg(F.count("*").alias("members"))
+    listed = sizes.groupBy("cycle").agg(
+        F.sort_array(F.collect_list(F.struct("share", "members")), asc=False).alias("classes"))
+    length = F.col("cycle")
 
     def place(state: Column, slot: Column) -> Column:
-        """The released block with the earliest deadline takes ``slot``."""
-        ready = F.transform(
-            F.arrays_zip(state["placed"].alias("n"), F.col("shares").alias("a")),
-            lambda s, i: F.when(
-                # released: floor(n * P / a) <= slot; the deadline is ceil((n + 1) * P / a)
-                (s["n"] < s["a"]) & (F.floor(s["n"] * cycle / s["a"]) <= slot),
-                F.struct(F.ceil((s["n"] + 1) * cycle / s["a"]).alias("deadline"), i.alias("i")),
-            ),
-        )
-        chosen = F.array_min(F.filter(ready, lambda r: r.isNotNull()))["i"]
-        return F.struct(
-            F.transform(state["placed"], lambda n, i: n + (i == chosen).cast("int")).alias("placed"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
-        )
-
-    start = F.struct(F.transform("shares", lambda _: F.lit(0)).alias("placed"),
-                     F.expr("cast(array() as array<int>)").alias("order"))
-    listed = listed.withColumn("order", F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, place)["order"])
-    slots = F.transform("order", lambda s, i: F.struct(s.alias("s"), i.alias("slot")))
-    listed = listed.select("sources", "shares", slots.alias("slots"))
-    each = listed.select("shares", "slots", F.posexplode("sources").alias("i", "s"))
-    return each.select(
-        F.col("s")["source"].alias("source"),
-        F.col("shares")[F.col("i")].alias("share"),
-        F.transform(F.filter("slots", lambda x: x["s"] == F.col("i")), lambda x: x["slot"]).alias("slots"),
-    )
+        """The released block with the earliest deadline takes ``slot``; of equal ones, that of the largest share."""
+
+        def offer(members: Column, i: Column) -> Column:
+            block, share = F.floor(state["placed"][i] / members["members"]), members["share"]
+            released = (block < share) & (F.floor(block * length / share) <= slot)
+            return F.when(released, F.struct(F.ceil((block + 1) * length / share).alias("deadline"), i.alias("i")))
+
+        first = F.array_min(F.filter(F.transform("classes", offer), lambda o: o.isNotNull()))["i"]
+        # An array of one, so that the choice is made once and not for every place it is used in.
+        return F.transform(F.array(first), lambda chosen: F.struct(
+            F.transform(state["placed"], lambda n, i: n + (i == chosen).cast("bigint")).alias("placed"),
+            F.concat(state["order"], F.array(F.struct(chosen.alias("i"), state["placed"][chosen].alias("turn")))).alias("order"),
+        ))[0]
+
+    start = F.struct(F.transform("classes", lambda _: F.lit(0).cast("bigint")).alias("placed"),
+                     F.expr("cast(array() as array<struct<i:int,turn:bigint>>)").alias("order"))
+    order = F.aggregate(F.sequence(F.lit(0).cast("bigint"), length - 1), start, place)["order"]
+    taken = listed.select("classes", F.posexplode(order).alias("slot", "taken")).select(
+        "slot", F.col("classes")[F.col("taken.i")].alias("class"), "taken.turn")
+    slots = taken.groupBy(F.col("class.share").alias("share"), (F.col("turn") % F.col("class.members")).alias("member")).agg(
+        F.sort_array(F.collect_list("slot")).alias("slots"))
+    return shares.join(slots, ["share", "member"]).select("source", "cycle", F.col("share").cast("int"), "slots")
 
 
 def mix_sources(
@@ -120,9 +130,9 @@ def mix_sources(
     sums = rows.groupBy("s", "r").agg(F.sum("n").alias("total"))
     before = Window.partitionBy("s").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("s", "r", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
-    # A source is known by its schedule from here on; both tables are small.
+    # A source is known by its schedule from here on.
     starts = starts.join(schedule, F.col("s").eqNullSafe(F.col("source")), "left").select(
-        F.col("s").alias("s1"), F.col("r").alias("r1"), "start", "share", "slots")
+        F.col("s").alias("s1"), F.col("r").alias("r1"), "start", "cycle", "share", "slots")
 
     inside = Window.partitionBy("s", "r").orderBy("h", "k", "n").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(
@@ -130,7 +140,7 @@ def mix_sources(
     )
     placed = placed.withColumn("offset", F.col("start") + F.col("inside"))
     placed = placed.withColumn("block", F.floor(F.col("offset") / block_chars))
-    turn = F.floor(F.col("block") / F.col("share")) * cycle
+    turn = F.floor(F.col("block") / F.col("share")) * F.col("cycle")
     return placed.select(
         F.col("k").alias(key), F.col("s").alias("source"), (F.col("n") - 1).alias("n_chars"), "offset", "block",
         (turn + F.col("slots")[(F.col("block") % F.col("share")).cast("int")]).alias("slot"),
