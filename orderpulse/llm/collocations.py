@@ -33,10 +33,11 @@ PART_BYTES = 4_000_000
 PART_OCCURRENCES = 500_000
 RANKED_APART = 20_000
 
-RELATION = "lang string, places array<int>, phrases array<string>"
-# Phrases of one language with equal counts travel together, in so many buckets for each shuffle partition.
+# A place is stored as its distance from the one before in the document.
+RELATION = "lang string, steps array<int>, phrases array<string>"
+# Counts are shuffled as packed rows: many phrases of one bucket and language, to be counted so many times each.
 PACKED = "bucket int, lang string, occurrences bigint, phrases string"
-BUCKETS_PER_PARTITION = 16
+LEAST_BUCKETS, DOCUMENTS_PER_BUCKET = 1024, 20_000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -77,12 +78,13 @@ def word_occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def _listed(languages: pa.Array, counts: np.ndarray, places: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """Rows of a relation; documents without an occurrence have none."""
+    """Rows of a relation from all places and phrases in order; documents without an occurrence have no row."""
     some = np.flatnonzero(counts)
     ends = pa.array(np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32))
+    steps = np.diff(places, prepend=0).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [languages.take(pa.array(some)), pa.ListArray.from_arrays(ends, pa.array(places)),
-         pa.ListArray.from_arrays(ends, phrases.cast(pa.string()))], names=["lang", "places", "phrases"])
+        [languages.take(pa.array(some)), pa.ListArray.from_arrays(ends, pa.array(steps)),
+         pa.ListArray.from_arrays(ends, phrases.cast(pa.string()))], names=["lang", "steps", "phrases"])
 
 
 class Groups:
@@ -103,17 +105,22 @@ class Groups:
         self._language = distinct
 
     def packed(self, phrases: pa.Array, buckets: int) -> pa.RecordBatch:
-        """The phrase of each group and its occurrences, packed by bucket, language and count."""
-        bucket = (_hashes(phrases) % np.uint64(buckets)).astype(np.int32)
-        order = np.lexsort((bucket, self.occurrences, self._language))
-        keys = np.stack([bucket, self.occurrences, self._language])[:, order]
+        """The phrase of each group and its occurrences, packed by bucket and language.
+
+        A count is a sum of powers of two, and the phrase is listed once for each, so there are few kinds of rows.
+        """
+        powers = [np.flatnonzero(self.occurrences >> bit & 1) for bit in range(int(self.occurrences.max(initial=0)).bit_length())]
+        listed = np.concatenate([*powers, np.zeros(0, np.int64)]).astype(np.int64)
+        times = np.repeat(1 << np.arange(len(powers)), [len(p) for p in powers])
+        bucket = (_hashes(phrases) % np.uint64(buckets)).astype(np.int64)[listed]
+        order = np.lexsort((bucket, times, self._language[listed]))
+        keys = np.stack([bucket, times, self._language[listed]])[:, order]
         first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[: len(order)])
         lists = pa.ListArray.from_arrays(
-            pa.array(np.append(first, len(order)).astype(np.int32)), phrases.take(pa.array(order)).cast(pa.string()))
-        at = order[first]
+            pa.array(np.append(first, len(order)).astype(np.int32)), phrases.take(pa.array(listed[order])).cast(pa.string()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[at]), self.languages.take(pa.array(at)), pa.array(self.occurrences[at]), pc.binary_join(lists, "\n")],
-            names=["bucket", "lang", "occurrences", "phrases"])
+            [pa.array(keys[0, first].astype(np.int32)), self.languages.take(pa.array(listed[order[first]])),
+             pa.array(keys[1, first]), pc.binary_join(lists, "\n")], names=["bucket", "lang", "occurrences", "phrases"])
 
 
 def joined(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Groups, pa.Array]:
@@ -122,9 +129,9 @@ def joined(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Groups, pa.Arr
     Returns where the longer occurrences start, how many each document has, and
     their groups with the phrase of each.
     """
-    languages, places, phrases = part.column("lang"), part.column("places"), part.column("phrases")
-    counts = np.diff(places.offsets.to_numpy())
-    place = places.flatten().to_numpy()
+    languages, steps, phrases = part.column("lang"), part.column("steps"), part.column("phrases")
+    counts = np.diff(steps.offsets.to_numpy())
+    place = np.cumsum(steps.flatten().to_numpy(), dtype=np.int64)
     document = np.repeat(np.arange(len(counts)), counts)
     left = np.flatnonzero((place[1:] == place[:-1] + 1) & (document[1:] == document[:-1]))
     counts = np.bincount(document[left], minlength=len(counts))
@@ -177,7 +184,8 @@ class FrequentFilter:
 
 
 def _buckets(table: DataFrame) -> int:
-    return BUCKETS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Enough buckets for one to be counted in a task."""
+    return max(LEAST_BUCKETS, table.count() // DOCUMENTS_PER_BUCKET)
 
 
 def _summed(packed: DataFrame) -> DataFrame:
@@ -203,7 +211,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def word_relation(texts: DataFrame, frequent: FrequentFilter) -> DataFrame:
-    """The occurrences of frequent words in ``texts``."""
+    """The occurrences of frequent words in ``texts`` that stand beside another one."""
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,8 +221,10 @@ def word_relation(texts: DataFrame, frequent: FrequentFilter) -> DataFrame:
                 groups = Groups(part.column("lang"), counts, named.indices.to_numpy())
                 phrases = named.dictionary.take(groups.codes[0])
                 kept = np.flatnonzero(frequent.passes(groups.languages, phrases)[groups.group])
-                document = np.repeat(np.arange(len(counts)), counts)[kept]
-                yield _listed(part.column("lang"), np.bincount(document, minlength=len(counts)), places[kept],
+                document = np.repeat(np.arange(len(counts)), counts)
+                next_to = (np.diff(places[kept]) == 1) & (np.diff(document[kept]) == 0)
+                kept = kept[np.append(False, next_to)[: len(kept)] | np.append(next_to, False)[: len(kept)]]
+                yield _listed(part.column("lang"), np.bincount(document[kept], minlength=len(counts)), places[kept],
                               phrases.take(pa.array(groups.group[kept])))
 
     return texts.mapInArrow(relate, RELATION)
@@ -226,7 +236,7 @@ def count_longer(relation: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, np.cumsum(pc.list_value_length(batch.column("places"))), PART_OCCURRENCES):
+            for part in _parts(batch, np.cumsum(pc.list_value_length(batch.column("steps"))), PART_OCCURRENCES):
                 _, _, groups, longer = joined(part)
                 yield groups.packed(longer, buckets)
 
@@ -238,7 +248,7 @@ def longer_relation(relation: DataFrame, frequent: FrequentFilter) -> DataFrame:
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, np.cumsum(pc.list_value_length(batch.column("places"))), PART_OCCURRENCES):
+            for part in _parts(batch, np.cumsum(pc.list_value_length(batch.column("steps"))), PART_OCCURRENCES):
                 places, counts, groups, longer = joined(part)
                 kept = np.flatnonzero(frequent.passes(groups.languages, longer)[groups.group])
                 document = np.repeat(np.arange(len(counts)), counts)[kept]
