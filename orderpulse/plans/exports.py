@@ -21,7 +21,7 @@ from orderpulse.operators import billing as BL
 from orderpulse.operators import snapshots as S
 from orderpulse.plans.backlog_reports import CURRENT_OPEN_ROWS_SQL, current_open_orders
 from orderpulse.plans.billing_reports import REFRESH_COLUMNS
-from orderpulse.plans.storage import new_run_dir
+from orderpulse.plans.storage import new_run_dir, write_table
 from orderpulse.sources.tables import LandingArea
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -69,17 +69,35 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return back.withColumns(restored) if restored else back
 
 
+def row_digest(df: DataFrame) -> tuple:
+    """A digest of all rows that ignores their order but counts repeats, in one pass.
+
+    It holds the number of rows and two sums of row hashes. Whether a field is null
+    is hashed too, as a hash alone takes a null for no field at all.
+    """
+    fields = [c for name in df.columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count("*"), *sums).first())
+
+
 def check_round_trip(written: DataFrame, back: DataFrame) -> None:
     """Raise if the rows read back differ from the rows written (as multisets)."""
-    if written.exceptAll(back).limit(1).count() or back.exceptAll(written).limit(1).count():
+    if row_digest(written) != row_digest(back):
         raise RuntimeError("CSV export read back differs from the written rows")
 
 
-def export_rows(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as CSV to ``folder``, verify the read-back and return it."""
-    write_csv(rows, folder)
+def export_rows(spark: SparkSession, rows: DataFrame, folder: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``rows`` as CSV to ``folder``, sorted by ``order``, verify the read-back and return it.
+
+    The rows are computed once, to a table beside the export, which the CSV
+    files are written from and compared with.
+    """
+    computed = f"{folder}_rows"
+    write_table(rows, computed)
+    stored = spark.read.schema(rows.schema).parquet(computed)
+    write_csv(stored.orderBy(*order) if order else stored, folder)
     back = read_csv(spark, folder, rows.schema)
-    check_round_trip(rows, back)
+    check_round_trip(stored, back)
     return back
 
 
@@ -111,7 +129,7 @@ def billing_csv_export(
     hourly = BL.hourly_table(area.billing_feed(), area.sites(), extra_raw=("expedidos", "incluidos", "aprovados"))
     table = BL.running_totals(BL.net_sales(hourly)).select(*BILLING_EXPORT_COLUMNS)
     folder = f"{out or new_run_dir(spark, 'exports')}/faturamento_{export_stamp(as_of)}"
-    return export_rows(spark, table.orderBy(*BL.HOUR_KEYS), folder)
+    return export_rows(spark, table, folder, BL.HOUR_KEYS)
 
 
 # Reference SQL (DuckDB): the rows an unfiltered order export holds.

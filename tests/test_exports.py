@@ -37,3 +37,14 @@ def test_order_export_folder_and_rows(spark):
     assert os.path.isdir(os.path.join(out, "pedidos_20260205_1200"))
     got = back.collect()
     assert len(got) == 1 and got[0].note == 'nota "com" aspas' and got[0].carrier == ""
+
+
+def test_digest_ignores_order_and_finds_any_change(spark):
+    schema = "a string, b string, v double"
+    rows = [("x", None, 1.0), ("x", None, 1.0), ("", "y", 2.0)]
+    digest = EX.row_digest(spark.createDataFrame(rows, schema))
+    assert EX.row_digest(spark.createDataFrame(rows[::-1], schema).repartition(3)) == digest
+    for changed in (rows[:2], rows + rows[:1], [rows[0], rows[2], rows[2]], [(None, "x", 1.0), *rows[1:]], [*rows[:2], ("", "y", 2.5)],
+                    [*rows[:2], (None, "y", 2.0)]):
+        assert EX.row_digest(spark.createDataFrame(changed, schema)) != digest
+    assert EX.row_digest(spark.createDataFrame([], schema)) == (0, None, None)
