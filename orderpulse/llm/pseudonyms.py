@@ -5,6 +5,11 @@ Each value is validated, then permuted with a keyed Feistel network: its digits
 shifted by amounts that a keyed hash draws from the other. The result is a value
 of the same form, equal values get equal pseudonyms in every document, and no two
 values share one.
+
+Covered are e-mail addresses, dates written with four-digit years, numbers of the
+form 123-45-6789, IPv4 addresses, telephone numbers that are set in groups or
+have a country code, and payment cards with a right check digit. Telephone
+numbers in one unbroken run, account numbers and IPv6 addresses stay as they are.
 """
 
 from __future__ import annotations
@@ -39,6 +44,8 @@ GROUP_END = r"(?:(?![\w-])|(?=[ -]\d))"
 # Dates are permuted within a hundred years of 75 * 487 days, counted from the start of 1950.
 CENTURY = (75, 487)
 FIRST_DAY = "1950-01-01"
+# Six in ten days are over 12, so far fewer steps than these lead to one.
+MAX_STEPS = 64
 
 
 def _chars(text: Column) -> Column:
@@ -105,17 +112,31 @@ def _refilled(template: Column, digits: Column) -> Column:
         c.rlike("[0-9]"), F.substring(digits, before(i) + 1, F.lit(1))).otherwise(c)), "")
 
 
+def _permuted_day(since: Column, key: str) -> Column:
+    """A keyed permutation of the days of each century window, counted from the first day."""
+    inside = F.pmod(since, F.lit(CENTURY[0] * CENTURY[1]))
+    a, b = permuted_pair(F.floor(inside / CENTURY[1]), inside % CENTURY[1], CENTURY, key)
+    return (since - inside + a * CENTURY[1] + b).cast("int")
+
+
 def _date(value: Column, key: str) -> Column:
-    """A date of the same century window and the same notation; null for no date."""
-    def permuted(day: Column, notation: str) -> Column:
-        since = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        days = CENTURY[0] * CENTURY[1]
-        inside = F.pmod(since, F.lit(days))
-        a, b = permuted_pair(F.floor(inside / CENTURY[1]), inside % CENTURY[1], CENTURY, key)
-        moved = (since - inside + a * CENTURY[1] + b).cast("int")
-        return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved), notation)
-
-    return F.coalesce(*(permuted(F.try_to_timestamp(value, F.lit(n)).cast("date"), n) for n in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")))
+    """A date of the same century window and the same notation; null for no date.
+
+    Dates with slashes are read day first where that is possible. The others have
+    a day over 12 in second place, and so do their pseudonyms: the permutation is
+    repeated until it gives such a day. Hence no date of one reading can get the
+    pseudonym of one of the other.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    since = lambda notation: F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), first)
+    printed = lambda day, notation: F.date_format(F.date_add(first, day), notation)
+    clear = lambda day: F.dayofmonth(F.date_add(first, day)) > 12
+    month_first = F.aggregate(
+        F.sequence(F.lit(1), F.lit(MAX_STEPS)), _permuted_day(since("MM/dd/yyyy"), key),
+        lambda day, _: F.when(clear(day), day).otherwise(_permuted_day(day, key)))
+    return F.coalesce(
+        *(printed(_permuted_day(since(n), key), n) for n in ("yyyy-MM-dd", "dd/MM/yyyy")),
+        printed(month_first, "MM/dd/yyyy"))
 
 
 def _address(value: Column, key: str) -> Column:
