@@ -187,4 +187,5 @@ def redact_secrets(
 def secret_report(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document, with a digest of the spans the patterns found."""
     found = find_secrets(corpus_table(spark, base, "documents"))
-    return found.withColumn("base_sha256", F.sha2("known_spans", 256)).drop("known_spans")
+    digest = F.sha2("known_spans", 256).alias("base_sha256")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", digest, "spans", "n_random")
