@@ -19,11 +19,14 @@ from orderpulse.sources.landing import ORDER_KEYS, parse_answers
 ORDER_QUALITY_FIELDS = ("entrega", "qt_pecas", "status", "tipo_limite")
 
 
-def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """Success, delivered rows and failure reason of every logged request.
+def feed_audit(
+    fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFrame, feed_pages: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Success, delivered rows and failure reason of every logged request, with its ``carry`` columns.
 
     A successful answer without rows is a failure ('empty'); a stored answer
-    body that is not a JSON array of objects is 'malformed'.
+    body that is not a JSON array of objects is 'malformed'. A stored answer
+    without a body delivered nothing, whatever rows landed.
     """
     landed = (
         order_feed.select("fetch_id", "row_no")
@@ -34,10 +37,10 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
     answers = parse_answers(feed_pages.select("fetch_id", "body"), ORDER_KEYS).select(
         "fetch_id", F.col("body").isNotNull().alias("has_page"), "valid", F.col("n_elements").alias("n_page")
     )
-    a = fetch_log.select("fetch_id", "site_id", "feed", "snapshot_ts", "http_status")
+    a = fetch_log.select("fetch_id", "site_id", "feed", "snapshot_ts", "http_status", *carry)
     a = a.join(landed, "fetch_id", "left").join(answers, "fetch_id", "left")
     # A stored answer says itself what it delivered.
-    n_rows = F.coalesce(F.when(F.col("has_page"), F.col("n_page")), F.col("n_landed"), F.lit(0)).cast("bigint")
+    n_rows = F.coalesce("n_page", "n_landed", F.lit(0)).cast("bigint")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & (n_rows > 0)
     error = (
         F.when(ok, F.lit(None).cast("string"))
@@ -46,7 +49,40 @@ def feed_audit(fetch_log: DataFrame, order_feed: DataFrame, billing_feed: DataFr
         .when(F.col("has_page") & ~F.col("valid"), F.lit("malformed"))
         .otherwise(F.lit("empty"))
     )
-    return a.select("fetch_id", "site_id", "feed", "snapshot_ts", ok.alias("ok"), n_rows.alias("n_rows"), error.alias("error"))
+    return a.select(
+        "fetch_id", "site_id", "feed", "snapshot_ts", ok.alias("ok"), n_rows.alias("n_rows"), error.alias("error"), *carry)
+
+
+def feed_outages(audit: DataFrame) -> DataFrame:
+    """Longest runs of failed rounds of each site and feed, from a `feed_audit` that carries ``start_row``.
+
+    A round failed when any of its requests did. ``recovered_at`` is the next
+    round, null while there is none; ``first_error`` is that of the first failed
+    page of the run's first round.
+    """
+    feed = ["site_id", "feed"]
+    failed = F.when(~F.col("ok"), F.struct("start_row", "fetch_id", "error"))
+    rounds = audit.groupBy(*feed, "snapshot_ts").agg(F.min(failed).alias("failure"))
+    in_time = Window.partitionBy(*feed).orderBy("snapshot_ts")
+    rounds = rounds.withColumns({"number": F.row_number().over(in_time), "next_ts": F.lead("snapshot_ts").over(in_time)})
+    # Within a run the numbers of all rounds grow as fast as those of failed ones, so their difference names it.
+    failures = rounds.where(F.col("failure").isNotNull())
+    run = F.col("number") - F.row_number().over(in_time)
+    return failures.withColumn("run", run).groupBy(*feed, "run").agg(
+        F.min("snapshot_ts").alias("started_at"), F.max_by("next_ts", "number").alias("recovered_at"),
+        F.count("*").alias("n_rounds"), F.min_by("failure.error", "number").alias("first_error")).drop("run")
+
+
+def unfinished_listings(fetch_log: DataFrame, rows: DataFrame) -> DataFrame:
+    """Listings whose last requested page came back full, so that rows beyond it may be missing.
+
+    ``rows`` are landed rows of any feed. A listing is one round of a site and feed.
+    """
+    delivered = rows.groupBy("fetch_id").agg(F.count_distinct("row_no").alias("n_rows"))
+    last = fetch_log.groupBy("site_id", "feed", "snapshot_ts").agg(
+        F.max(F.struct("start_row", "page_size", "fetch_id")).alias("page"))
+    last = last.select("site_id", "feed", "snapshot_ts", "page.*")
+    return last.join(delivered, "fetch_id").where(F.col("n_rows") >= F.col("page_size"))
 
 
 def order_quality(order_feed: DataFrame, stages: DataFrame) -> DataFrame:

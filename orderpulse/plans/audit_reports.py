@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpulse.config import ORDER_FEED
+from orderpulse.config import BILLING_ANSWER_KEYS, ORDER_FEED
 from orderpulse.functions import (
     format_display_time,
     format_iso_local,
@@ -21,6 +21,7 @@ from orderpulse.operators import quality as Q
 from orderpulse.operators import snapshots as S
 from orderpulse.operators.billing import with_site_zone
 from orderpulse.plans.backlog_reports import BACKLOG_KPIS_SQL, backlog_kpis, number_sql
+from orderpulse.plans.storage import new_run_dir, write_table
 from orderpulse.sources.tables import LandingArea
 
 
@@ -30,6 +31,13 @@ def feed_audit(spark: SparkSession, base: str) -> DataFrame:
     return Q.feed_audit(a.fetch_log(), a.order_feed(), a.billing_feed(), a.feed_pages())
 
 
+def feed_outages(spark: SparkSession, base: str) -> DataFrame:
+    """When each site's feeds were down, for how many rounds, and the first error."""
+    a = LandingArea(spark, base)
+    audit = Q.feed_audit(a.fetch_log(), a.order_feed(), a.billing_feed(), a.feed_pages(), carry=("start_row",))
+    return Q.feed_outages(audit).select("site_id", "feed", "started_at", "recovered_at", "n_rounds", "first_error")
+
+
 def order_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Missing and unusable values per site and order field."""
     a = LandingArea(spark, base)
@@ -86,6 +94,22 @@ def paged_feed_scan(spark: SparkSession, base: str) -> DataFrame:
     return listed.select("site_id", "snapshot_ts", position, "fetch_id", *S.RAW_ORDER_COLUMNS)
 
 
+def paged_billing_scan(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every landed billing page joined into one ordered listing per site, feed and snapshot.
+
+    ``position`` is that of `paged_feed_scan`. Listings that may go on beyond their
+    last requested page are written to the table ``unfinished_listings`` under ``out``.
+    """
+    a = LandingArea(spark, base)
+    path = f"{out or new_run_dir(spark, 'paged_billing_scan')}/unfinished_listings"
+    write_table(Q.unfinished_listings(a.fetch_log(), a.billing_feed()), path)
+    fields = ("business_date", *[k.lower() for k in BILLING_ANSWER_KEYS])
+    rows = S.distinct_rows(a.billing_feed().select("site_id", "feed", "snapshot_ts", "fetch_id", "row_no", *fields))
+    listed = rows.join(a.fetch_log().select("fetch_id", "start_row"), "fetch_id")
+    position = (F.col("start_row").cast("bigint") + F.col("row_no") - 1).alias("position")
+    return listed.select("site_id", "feed", "snapshot_ts", position, "fetch_id", "row_no", *fields)
+
+
 def _request_times(area: LandingArea) -> DataFrame:
     requests = with_site_zone(area.fetch_log().select("fetch_id", "site_id", "requested_at"), area.sites())
     return requests.withColumn("local", local_time("requested_at", "zone"))
@@ -224,6 +248,12 @@ SELECT status, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT site_id)
 FROM r WHERE status NOT IN (SELECT status FROM status_stages) GROUP BY status
 """
 
+PAGED_BILLING_SCAN_SQL = """
+SELECT DISTINCT b.site_id, b.feed, b.snapshot_ts, CAST(f.start_row AS BIGINT) + b.row_no - 1 AS position, b.fetch_id, b.row_no,
+       b.business_date, b.periodo, b.faturados, b.expedidos, b.incluidos, b.aprovados
+FROM billing_feed b JOIN fetch_log f ON f.fetch_id = b.fetch_id
+"""
+
 PAGED_FEED_SCAN_SQL = """
 SELECT o.site_id, o.snapshot_ts, CAST(f.start_row + o.row_no - 1 AS BIGINT) AS position, o.fetch_id, o.entrega,
        o.qt_pecas, o.status, o.tipo_limite, o.tipo_item, o.canal, o.transportadora, o.obs, o.id_pedido,
@@ -271,7 +301,7 @@ answers AS (
   FROM pages p LEFT JOIN bad b ON b.fetch_id = p.fetch_id),
 a AS (
   SELECT f.fetch_id, f.site_id, f.feed, f.snapshot_ts, f.http_status, a.has_page, a.valid,
-         CAST(coalesce(l.n, a.n_page, 0) AS BIGINT) AS n_rows
+         CAST(coalesce(a.n_page, l.n, 0) AS BIGINT) AS n_rows
   FROM fetch_log f LEFT JOIN landed l ON l.fetch_id = f.fetch_id LEFT JOIN answers a ON a.fetch_id = f.fetch_id)
 SELECT fetch_id, site_id, feed, snapshot_ts, coalesce(http_status = 200, false) AND n_rows > 0 AS ok, n_rows,
   CASE WHEN coalesce(http_status = 200, false) AND n_rows > 0 THEN NULL
@@ -282,6 +312,25 @@ SELECT fetch_id, site_id, feed, snapshot_ts, coalesce(http_status = 200, false)
 FROM a
 """
 
+FEED_OUTAGES_SQL = f"""WITH audit AS ({FEED_AUDIT_SQL}),
+failures AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.site_id, a.feed, a.snapshot_ts ORDER BY f.start_row, a.fetch_id) AS place
+  FROM audit a JOIN (SELECT DISTINCT fetch_id, start_row FROM fetch_log) f ON f.fetch_id = a.fetch_id WHERE NOT a.ok),
+rounds AS (
+  SELECT r.site_id, r.feed, r.snapshot_ts, e.fetch_id IS NOT NULL AS failed, e.error
+  FROM (SELECT DISTINCT site_id, feed, snapshot_ts FROM fetch_log) r
+  LEFT JOIN failures e ON e.place = 1 AND e.site_id = r.site_id AND e.feed = r.feed AND e.snapshot_ts = r.snapshot_ts),
+ended AS (
+  SELECT b.*, (SELECT min(n.snapshot_ts) FROM rounds n WHERE NOT n.failed AND n.site_id = b.site_id AND n.feed = b.feed
+               AND n.snapshot_ts > b.snapshot_ts) AS recovered_at
+  FROM rounds b WHERE b.failed),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, feed, recovered_at ORDER BY snapshot_ts) AS place FROM ended)
+SELECT site_id, feed, min(snapshot_ts) AS started_at, recovered_at, count(*) AS n_rounds,
+       any_value(error) FILTER (place = 1) AS first_error
+FROM numbered GROUP BY site_id, feed, recovered_at
+"""
+
 FORMAT_MEAN_REPORT_SQL = (
     "SELECT site_id, pieces_per_order, replace(format('{:.1f}', pieces_per_order), '.', ',') AS text FROM ("
     + BACKLOG_KPIS_SQL
