@@ -19,10 +19,13 @@ def one_per_id(rows: DataFrame, key: str, vector: str, *others: str) -> DataFram
 
     Of rows that repeat an id, the one with the least vector counts.
     """
-    picked = rows.select(rows[key].cast("long").alias("id"), rows[vector].cast("array<double>").alias("vector"),
+    # Single precision is widened last, so that half as much is shuffled.
+    single = rows.schema[vector].dataType.simpleString() == "array<float>"
+    picked = rows.select(rows[key].cast("long").alias("id"), (rows[vector] if single else rows[vector].cast("array<double>")).alias("vector"),
                          *(rows[c].alias(c) for c in others))
     valid = picked.filter(F.col("id").isNotNull() & is_finite(F.col("vector")))
-    return valid.groupBy("id").agg(F.min(F.struct("vector", *others)).alias("row")).select("id", "row.*")
+    return valid.groupBy("id").agg(F.min(F.struct("vector", *others)).alias("row")).select(
+        "id", F.col("row.vector").cast("array<double>").alias("vector"), *(F.col("row")[c].alias(c) for c in others))
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -50,6 +50,26 @@ def test_vector_links_match_all_pairs(table, vectors, monkeypatch, cell_rows):
     assert found == {i: (linked[i].sum(), component[i]) for i in range(300)} | {i: (0, i) for i in range(900, 905)}
 
 
+def test_unclustered_vectors_are_kept_once(spark, monkeypatch):
+    """Without clusters every cell meets every other; copies of the vectors for each of them must not pile up."""
+    drawn = np.random.default_rng(6).normal(size=(400, 32)).astype(np.float32)
+    drawn[200:] = drawn[:200] + 0.01
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(drawn)], "vec_id bigint, embedding array<float>, label int")
+    written = []
+
+    def counted(df, job, staged=vector_copies.staged):
+        written.append(staged(df, job))
+        return written[-1]
+
+    monkeypatch.setattr(vector_copies, "staged", counted)
+    monkeypatch.setattr(vector_copies, "release", lambda table: None, raising=False)
+    monkeypatch.setattr(vector_copies, "CELL_ROWS", 20)
+    monkeypatch.setattr(vector_copies, "BLOCK_VALUES", 500, raising=False)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_copies.near_copies(rows).collect()}
+    assert found == {i: (1, i % 200) for i in range(400)}
+    assert max(table.count() for table in written) <= 400
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select("id", (F.col("id") + 1).alias("next"))
     assert {r.component for r in components(links).collect()} == {0}
