@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderpulse.operators import snapshots as S
 from orderpulse.plans import audit_reports as AR
 from orderpulse.plans import backlog_history as BH
 from orderpulse.plans import backlog_reports as BR
@@ -55,3 +57,12 @@ def test_current_backlog_scan_has_time_bound(spark, tiny_base):
     text = df._jdf.queryExecution().explainString(mode)
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "GreaterThanOrEqual(snapshot_ts" in line]
     assert pushed, text
+
+
+def test_only_pages_with_copies_are_shuffled(spark):
+    page = "id div 100 AS fetch_id", "CAST(id % 100 AS INT) AS row_no", "CAST(id AS STRING) AS entrega"
+    landed = spark.range(0, 400, 1, 4).selectExpr(*page)
+    copied = spark.range(300, 400, 1, 1).selectExpr(*page)
+    rows = S.distinct_rows(landed.unionAll(copied)).withColumn("partition", F.spark_partition_id()).collect()
+    assert sorted(int(r.entrega) for r in rows) == list(range(400))
+    assert {(r.fetch_id, r.partition) for r in rows if r.fetch_id < 3} == {(0, 0), (1, 1), (2, 2)}
