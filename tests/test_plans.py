@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderpulse.operators import deliveries as D
 from orderpulse.operators import snapshots as S
 from orderpulse.plans import audit_reports as AR
 from orderpulse.plans import backlog_history as BH
 from orderpulse.plans import backlog_reports as BR
 from orderpulse.plans import billing_reports as BI
+from orderpulse.plans import storage
+from orderpulse.sources.tables import LandingArea
 
 
 def plan_text(df) -> str:
@@ -66,3 +69,18 @@ def test_only_pages_with_copies_are_shuffled(spark):
     rows = S.distinct_rows(landed.unionAll(copied)).withColumn("partition", F.spark_partition_id()).collect()
     assert sorted(int(r.entrega) for r in rows) == list(range(400))
     assert {(r.fetch_id, r.partition) for r in rows if r.fetch_id < 3} == {(0, 0), (1, 1), (2, 2)}
+
+
+def complete_and_feed(spark, base):
+    area = LandingArea(spark, base)
+    return area.order_feed(), S.complete_snapshots(area.fetch_log(), area.order_feed())
+
+
+@pytest.mark.parametrize("fn", [
+    lambda spark, base: D.status_history(*complete_and_feed(spark, base)),
+], ids=["status_history"])
+def test_more_rows_are_sorted_in_more_parts(spark, tiny_base, fn, monkeypatch):
+    n_rows = LandingArea(spark, tiny_base).order_feed().count()
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", -(-n_rows // 37))
+    text = plan_text(fn(spark, tiny_base))
+    assert ", 37), REPARTITION_BY_NUM" in text
