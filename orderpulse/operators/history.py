@@ -17,6 +17,7 @@ from orderpulse.config import INTERNAL_CHANNELS, STAGES
 from orderpulse.functions import local_date
 from orderpulse.operators.backlog import exclude_channels, open_statuses
 from orderpulse.operators.billing import with_site_zone
+from orderpulse.operators.snapshots import ROW_KEY
 
 SNAPSHOT_KEYS = ("site_id", "snapshot_ts")
 
@@ -53,20 +54,18 @@ def delivery_dwell(open_rows: DataFrame) -> DataFrame:
 def status_transitions(rows: DataFrame) -> DataFrame:
     """Status changes of each delivery between consecutive snapshots that list it once.
 
-    A (snapshot, delivery) pair listed more than once is not counted. Null is
-    a status value of its own.
+    A (snapshot, delivery) pair listed more than once is not counted; copies of
+    one landed row list it once. Null is a status value of its own. Rows that
+    are already spread by site and ``entrega`` are not shuffled again.
     """
-    # Rows per (delivery, snapshot, status), pre-aggregated before any shuffle
+    # Copies share their row key, so a pair is listed once when its least and greatest keys are equal
     # (a hash aggregate: status is a key, not a buffer).
-    per_status = (
-        rows.where(F.col("entrega").isNotNull())
-        .groupBy("site_id", "entrega", "snapshot_ts", "status")
-        .agg(F.count("*").alias("c"))
-    )
-    # One shuffle by (site, delivery) serves both windows below and one sort.
-    per_status = per_status.repartition("site_id", "entrega")
+    keys = {c: F.coalesce(F.col(c), F.lit(-1)) for c in ROW_KEY}
+    bounds = [f(key).alias(f"{f.__name__}_{c}") for c, key in keys.items() for f in (F.min, F.max)]
+    per_status = rows.where(F.col("entrega").isNotNull()).groupBy("site_id", "entrega", "snapshot_ts", "status").agg(*bounds)
     in_snapshot = Window.partitionBy("site_id", "entrega", "snapshot_ts")
-    pairs = per_status.withColumn("n", F.sum("c").over(in_snapshot)).where(F.col("n") == 1)
+    pairs = per_status.withColumn("n", F.count("*").over(in_snapshot)).where(
+        "n = 1 AND " + " AND ".join(f"min_{c} = max_{c}" for c in ROW_KEY))
     seq = Window.partitionBy("site_id", "entrega").orderBy("snapshot_ts")
     steps = pairs.withColumns(
         {"from_status": F.lag("status").over(seq), "_prev": F.lag("snapshot_ts").over(seq)}

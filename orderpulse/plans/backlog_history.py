@@ -9,6 +9,7 @@ from orderpulse.operators import backlog as B
 from orderpulse.operators import history as H
 from orderpulse.operators import snapshots as S
 from orderpulse.plans.backlog_reports import COMPLETE_SNAPSHOTS_SQL, KPI_COLUMNS, number_sql
+from orderpulse.plans.storage import spread
 from orderpulse.sources.tables import LandingArea
 
 SNAPSHOT_KEYS = ("site_id", "snapshot_ts")
@@ -78,7 +79,8 @@ def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     area = LandingArea(spark, base)
     order_feed = area.order_feed()
     complete = S.complete_snapshots(area.fetch_log(), order_feed)
-    rows = S.snapshot_rows(order_feed, complete, ("entrega", "status"))
+    rows = order_feed.join(complete, list(SNAPSHOT_KEYS), "left_semi").select(*S.ROW_KEY, *SNAPSHOT_KEYS, "entrega", "status")
+    rows = spread(rows.where(F.col("entrega").isNotNull()), order_feed.count(), "site_id", "entrega")
     return H.status_transitions(rows).select("site_id", "from_status", "to_status", "n")
 
 

@@ -78,7 +78,8 @@ def complete_and_feed(spark, base):
 
 @pytest.mark.parametrize("fn", [
     lambda spark, base: D.status_history(*complete_and_feed(spark, base)),
-], ids=["status_history"])
+    BH.status_transitions,
+], ids=["status_history", "status_transitions"])
 def test_more_rows_are_sorted_in_more_parts(spark, tiny_base, fn, monkeypatch):
     n_rows = LandingArea(spark, tiny_base).order_feed().count()
     monkeypatch.setattr(storage, "ROWS_PER_TASK", -(-n_rows // 37))
