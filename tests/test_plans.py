@@ -11,6 +11,7 @@ from orderpulse.plans import audit_reports as AR
 from orderpulse.plans import backlog_history as BH
 from orderpulse.plans import backlog_reports as BR
 from orderpulse.plans import billing_reports as BI
+from orderpulse.plans import change_log as CH
 from orderpulse.plans import storage
 from orderpulse.sources.tables import LandingArea
 
@@ -79,7 +80,8 @@ def complete_and_feed(spark, base):
 @pytest.mark.parametrize("fn", [
     lambda spark, base: D.status_history(*complete_and_feed(spark, base)),
     BH.status_transitions,
-], ids=["status_history", "status_transitions"])
+    lambda spark, base: CH.changes(*complete_and_feed(spark, base)),
+], ids=["status_history", "status_transitions", "changes"])
 def test_more_rows_are_sorted_in_more_parts(spark, tiny_base, fn, monkeypatch):
     n_rows = LandingArea(spark, tiny_base).order_feed().count()
     monkeypatch.setattr(storage, "ROWS_PER_TASK", -(-n_rows // 37))
