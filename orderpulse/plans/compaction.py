@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderpulse.config import ORDER_FEED
 from orderpulse.functions import local_date
 from orderpulse.operators.billing import with_site_zone
-from orderpulse.operators.snapshots import ROW_KEY
+from orderpulse.operators.snapshots import ROW_KEY, by_copies
 from orderpulse.plans.storage import new_run_dir, new_run_name, write_table
 from orderpulse.sources.tables import FEED_SCHEMAS, LandingArea
 
@@ -39,13 +39,15 @@ def dated_rows(landed: DataFrame, source: str, sites: DataFrame) -> DataFrame:
 def without_copies(rows: DataFrame) -> DataFrame:
     """Each ``fetch_id`` and ``row_no`` once, with ``copies``, how often it landed.
 
-    Of copies that landed at different times the first is kept. A key is one
-    row of one page, so the shuffle is even.
+    Of copies that landed at different times the first is kept. Only rows of
+    pages with copies are shuffled and compared.
     """
+    once, copied = by_copies(rows)
     others = [c for c in rows.columns if c not in ROW_KEY]
     first = F.min(F.struct("landed_at", *[c for c in others if c != "landed_at"])).alias("first")
-    kept = rows.groupBy(*ROW_KEY).agg(first, F.count("*").alias("copies"))
-    return kept.select(*[F.col(c) if c in ROW_KEY else F.col(f"first.{c}") for c in rows.columns], "copies")
+    kept = copied.groupBy(*ROW_KEY).agg(first, F.count("*").alias("copies"))
+    kept = kept.select(*[F.col(c) if c in ROW_KEY else F.col(f"first.{c}") for c in rows.columns], "copies")
+    return once.withColumn("copies", F.lit(1).cast("bigint")).unionAll(kept)
 
 
 def summary(rows: DataFrame, source: str) -> DataFrame:

@@ -12,6 +12,7 @@ from orderpulse.plans import backlog_history as BH
 from orderpulse.plans import backlog_reports as BR
 from orderpulse.plans import billing_reports as BI
 from orderpulse.plans import change_log as CH
+from orderpulse.plans import compaction as CO
 from orderpulse.plans import storage
 from orderpulse.sources.tables import LandingArea
 
@@ -87,3 +88,13 @@ def test_more_rows_are_sorted_in_more_parts(spark, tiny_base, fn, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_PER_TASK", -(-n_rows // 37))
     text = plan_text(fn(spark, tiny_base))
     assert ", 37), REPARTITION_BY_NUM" in text
+
+
+def test_compaction_compares_only_pages_with_copies(spark):
+    page = ("id div 100 AS fetch_id", "CAST(id % 100 AS INT) AS row_no", "CAST(id AS STRING) AS entrega",
+            "TIMESTAMP '2026-02-02 10:00:00' AS landed_at")
+    landed = spark.range(0, 400, 1, 4).selectExpr(*page)
+    copied = spark.range(300, 400, 1, 1).selectExpr(*page)
+    rows = CO.without_copies(landed.unionAll(copied)).withColumn("partition", F.spark_partition_id()).collect()
+    assert sorted((int(r.entrega), r.copies) for r in rows) == [(i, 1 + (i >= 300)) for i in range(400)]
+    assert {(r.fetch_id, r.partition) for r in rows if r.fetch_id < 3} == {(0, 0), (1, 1), (2, 2)}
