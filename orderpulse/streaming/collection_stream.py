@@ -63,10 +63,9 @@ def followed(requests: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, area: LandingArea, out: str) -> None:
     """Follow the listings that the requests of ``batch`` belong to, and land their newly read pages under ``out``."""
     def stored(df: DataFrame, name: str) -> DataFrame:
+        # All rows go to the batch's own folder, so they need no shuffle to get there.
+        write_table(df, f"{out}/{name}/batch_id={batch_id}")
         tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_table(tagged, f"{out}/{name}", partition_by=("batch_id",))
-        if not table_exists(spark, f"{out}/{name}"):
-            return spark.createDataFrame([], tagged.schema)
         return spark.read.schema(tagged.schema).parquet(f"{out}/{name}").where(F.col("batch_id") <= batch_id)
 
     ids = batch.select("fetch_id").distinct()
