@@ -8,7 +8,7 @@ from orderpulse.operators import deliveries as D
 from orderpulse.operators import history as H
 from orderpulse.operators import snapshots as S
 from orderpulse.plans.backlog_reports import COMPLETE_SNAPSHOTS_SQL
-from orderpulse.plans.storage import new_run_dir, write_table
+from orderpulse.plans.storage import new_run_dir, spread, write_table
 from orderpulse.sources.tables import LandingArea
 
 HISTORY_COLUMNS = ("site_id", "delivery", "status", "valid_from", "valid_to", "n_snapshots")
@@ -25,10 +25,10 @@ def delivery_status_history(spark: SparkSession, base: str, out: str | None = No
 
 
 def open_due_rows(area: LandingArea) -> tuple[DataFrame, DataFrame]:
-    """The complete snapshots, and their open rows with the fields that tell when a delivery is due."""
+    """The complete snapshots, and their open rows, spread by delivery, with the fields that tell when it is due."""
     complete = S.complete_snapshots(area.fetch_log(), area.order_feed())
     rows = area.order_feed().join(complete, list(S.SNAPSHOT_KEY), "left_semi")
-    return complete, H.open_delivery_rows(rows, area.status_stages())
+    return complete, spread(H.open_delivery_rows(rows, area.status_stages()), area.order_feed().count(), "site_id", "entrega")
 
 
 def deadline_compliance(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ from orderpulse.operators import deliveries as D
 from orderpulse.operators import snapshots as S
 from orderpulse.operators.billing import with_site_zone
 from orderpulse.plans.delivery_reports import open_due_rows
-from orderpulse.plans.storage import new_run_dir, write_table
+from orderpulse.plans.storage import new_run_dir, spread, write_table
 from orderpulse.sources.tables import LandingArea
 
 KINDS = ("status", "tipo_item", "tipo_limite")
@@ -37,6 +37,7 @@ REGULARISATION = 1e-3
 def examples(seen: DataFrame, sites: DataFrame) -> DataFrame:
     """`sightings` not after their due time, with the numbers known at that moment."""
     opened = F.min("snapshot_ts").over(Window.partitionBy("site_id", "delivery"))
+    seen = spread(seen, seen.count(), "site_id", "delivery")
     rows = with_site_zone(seen.withColumn("opened", opened), sites).withColumn("now", local_time("snapshot_ts", "zone"))
     hours_left = F.timestamp_diff("MINUTE", F.col("now"), F.col("due")) / 60
     hours_open = (F.unix_seconds("snapshot_ts") - F.unix_seconds("opened")) / 3600
@@ -105,7 +106,7 @@ def late_delivery_risk(spark: SparkSession, base: str, out: str | None = None) -
         "site_id", "delivery", F.col("due").alias("last_due"), (F.col("outcome") == D.LATE).cast("int").alias("late")), "outcomes")
     rows = written(examples(seen, area.sites()), "examples")
     # A due time may change; nothing seen after the one that decided the outcome is used.
-    known = rows.join(outcomes, ["site_id", "delivery"]).where(F.col("now") <= F.col("last_due"))
+    known = spread(rows, rows.count(), "site_id", "delivery").join(outcomes, ["site_id", "delivery"]).where(F.col("now") <= F.col("last_due"))
     weight = 1 / F.count("*").over(Window.partitionBy("site_id", "delivery"))
     known = written(known.withColumn("weight", weight), "known")
 

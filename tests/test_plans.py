@@ -13,6 +13,7 @@ from orderpulse.plans import backlog_reports as BR
 from orderpulse.plans import billing_reports as BI
 from orderpulse.plans import change_log as CH
 from orderpulse.plans import compaction as CO
+from orderpulse.plans import delivery_reports as DR
 from orderpulse.plans import storage
 from orderpulse.sources.tables import LandingArea
 
@@ -82,7 +83,8 @@ def complete_and_feed(spark, base):
     lambda spark, base: D.status_history(*complete_and_feed(spark, base)),
     BH.status_transitions,
     lambda spark, base: CH.changes(*complete_and_feed(spark, base)),
-], ids=["status_history", "status_transitions", "changes"])
+    DR.deadline_compliance,
+], ids=["status_history", "status_transitions", "changes", "deadline_compliance"])
 def test_more_rows_are_sorted_in_more_parts(spark, tiny_base, fn, monkeypatch):
     n_rows = LandingArea(spark, tiny_base).order_feed().count()
     monkeypatch.setattr(storage, "ROWS_PER_TASK", -(-n_rows // 37))
