@@ -39,12 +39,11 @@ def current_cube(area: LandingArea) -> tuple[DataFrame, DataFrame]:
 
 
 def conform_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct order rows with engine field names and unchanged text values."""
-    rows = B.conform_columns(S.distinct_rows(LandingArea(spark, base).order_feed()))
-    return rows.select(
-        "fetch_id", "row_no", "site_id", "snapshot_ts",
-        "delivery", "pieces", "status", "deadline", "item_type", "channel", *B.PASS_THROUGH_COLUMNS,
-    )
+    """Distinct order rows with engine field names and unchanged text values.
+
+    The landing time is left out before copies are removed: a page may land again later.
+    """
+    return B.conform_columns(order_feed_scan(spark, base))
 
 
 def coerce_order_measures(spark: SparkSession, base: str) -> DataFrame:

@@ -154,3 +154,13 @@ def test_current_backlog_selection(spark):
     backlog = R.current_backlog(spark, area.base)
     assert backlog.count() == 4
     assert backlog.where("site_id = 2").count() == 2
+
+
+def test_page_landed_again_later_is_conformed_once(spark):
+    area = Area(spark)
+    first, again = ts("2026-02-02 10:00"), ts("2026-02-02 10:20")
+    fields = {"entrega": " 7 ", "obs": "made up for the test"}
+    area.order_feed([order_row(1, n, 9, first, fields, landed) for n in (1, 2) for landed in (first, again)]
+                    + [order_row(2, 1, 9, first, fields)])
+    rows = R.conform_columns(spark, area.base).collect()
+    assert sorted((r.fetch_id, r.row_no, r.delivery) for r in rows) == [(1, 1, " 7 "), (1, 2, " 7 "), (2, 1, " 7 ")]

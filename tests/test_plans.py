@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,17 @@ def test_only_pages_with_copies_are_shuffled(spark):
     assert {(r.fetch_id, r.partition) for r in rows if r.fetch_id < 3} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_pages_with_copies_are_found_without_shuffling_row_numbers(spark, monkeypatch):
+    lists = []
+    monkeypatch.setattr(S, "stored_list", lambda df, job: lists.append(df) or df)
+    page = "id div 5000 AS fetch_id", "CAST(id % 5000 - 70 AS INT) AS row_no"
+    landed = spark.range(0, 50_000, 1, 4).selectExpr(*page)
+    S.by_copies(landed.unionAll(spark.range(14_999, 15_001, 1, 1).selectExpr(*page)))
+    assert sorted(r.copied for r in lists[0].collect()) == [2, 3]
+    grouped = re.findall(r"HashAggregate\(keys=\[([^]]*)\]", plan_text(lists[0]))
+    assert grouped and not any("row_no" in keys for keys in grouped)
+
+
 def complete_and_feed(spark, base):
     area = LandingArea(spark, base)
     return area.order_feed(), S.complete_snapshots(area.fetch_log(), area.order_feed())
